@@ -179,14 +179,14 @@ WITH p AS (
 SELECT attempt_id, checkin_id, distance_m, COALESCE(distance_m <= radius, FALSE) AS inside FROM d
 """
 
-_OPEN_AT = """COALESCE(CASE
+OPEN_AT_FRAGMENT = """COALESCE(CASE
     WHEN type_id = 1 THEN start_time <= {t} AND {t} <= start_time + to_minutes(duration_minutes)
     WHEN type_id = 2 THEN CAST(start_date AS TIMESTAMP) <= {t} AND {t} <= CAST(end_date AS TIMESTAMP)
          AND hour({t}) * 3600 + minute({t}) * 60 + second({t}) < daily_deadline_s
   END, FALSE)"""
 
 OPEN_STATUS_SQL = f"""
-SELECT checkin_id, type_id, {_OPEN_AT.format(t="TIMESTAMP '2026-01-15 10:30:00'")} AS is_open FROM activities
+SELECT checkin_id, type_id, {OPEN_AT_FRAGMENT.format(t="TIMESTAMP '2026-01-15 10:30:00'")} AS is_open FROM activities
 """
 
 REMAINING_MINUTES_SQL = f"""
@@ -195,7 +195,7 @@ WITH r AS (
       WHEN type_id = 1 AND start_time IS NOT NULL AND duration_minutes IS NOT NULL THEN
         greatest(0, ceil(date_diff('second', TIMESTAMP '2026-01-15 10:30:00',
                                    start_time + to_minutes(duration_minutes)) / 60.0))
-      WHEN type_id = 2 AND {_OPEN_AT.format(t="TIMESTAMP '2026-01-15 10:30:00'")} THEN
+      WHEN type_id = 2 AND {OPEN_AT_FRAGMENT.format(t="TIMESTAMP '2026-01-15 10:30:00'")} THEN
         ceil(date_diff('second', TIMESTAMP '2026-01-15 10:30:00',
                        TIMESTAMP '2026-01-15 00:00:00' + to_seconds(daily_deadline_s)) / 60.0)
       ELSE 0 END AS BIGINT) AS remaining
