@@ -100,11 +100,12 @@ def headcount_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 # ---------------------------------------------------------------------------
 
 
-def verdicts_sql(attempt_filter: str = "TRUE") -> str:
-    """SQL CTEs ``att`` and ``verdicts`` for the attempts matching ``attempt_filter``."""
+def verdicts_sql(attempt_filter: str = "TRUE", prefix: str = "") -> str:
+    """SQL CTEs ending in ``{prefix}verdicts`` for the attempts matching ``attempt_filter``."""
+    p = prefix
     return f"""
-att AS (SELECT DISTINCT * FROM attempts WHERE {attempt_filter}),
-joined AS (
+{p}att AS (SELECT DISTINCT * FROM attempts WHERE {attempt_filter}),
+{p}joined AS (
   SELECT a.attempt_id, a.checkin_id, a.user_id, a.ts, a.received_at, a.way_id,
          c.checkin_id IS NOT NULL AS known, c.list_id, c.type_id,
          CASE WHEN c.type_id = 2 THEN CAST(a.ts AS DATE)
@@ -120,7 +121,7 @@ joined AS (
            WHEN a.way_id = 3 THEN COALESCE(2 * 6371000 * atan2(sqrt(h.x), sqrt(1 - h.x)) <= c.radius, FALSE)
            ELSE FALSE END AS proof_ok,
          EXISTS (SELECT 1 FROM memberships m WHERE m.list_id = c.list_id AND m.user_id = a.user_id) AS member
-  FROM att a
+  FROM {p}att a
   LEFT JOIN activities c ON c.checkin_id = a.checkin_id
   LEFT JOIN LATERAL (
     SELECT CASE WHEN v < 0 THEN 0.0 WHEN v > 1 THEN 1.0 ELSE v END AS x FROM (
@@ -128,22 +129,22 @@ joined AS (
            + cos(radians(a.lat)) * cos(radians(c.latitude)) * pow(sin(radians(c.longitude - a.lng) / 2), 2) AS v)
   ) h ON TRUE
 ),
-screened AS (
+{p}screened AS (
   SELECT *, CASE
       WHEN NOT known THEN 'unknown_activity'
       WHEN NOT is_open THEN 'closed'
       WHEN NOT proof_ok THEN CASE way_id WHEN 1 THEN 'bad_code' WHEN 2 THEN 'token_expired'
                                           WHEN 3 THEN 'out_of_range' ELSE 'bad_method' END
       WHEN NOT member THEN 'not_member' END AS pre
-  FROM joined
+  FROM {p}joined
 ),
-verdicts AS (
+{p}verdicts AS (
   SELECT attempt_id, checkin_id, user_id, ts, received_at, way_id, list_id, type_id, occurrence,
          CASE WHEN pre IS NOT NULL THEN pre
               WHEN row_number() OVER (PARTITION BY checkin_id, user_id, occurrence, pre IS NULL
                                       ORDER BY ts, attempt_id) = 1 THEN 'accepted'
               ELSE 'duplicate' END AS verdict
-  FROM screened
+  FROM {p}screened
 )"""
 
 
