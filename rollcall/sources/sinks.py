@@ -11,6 +11,8 @@ The run directory defaults to a new folder under the cluster's shared
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -18,14 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A local-mode session without one
+    (a laptop or a test) gets a fresh temporary folder, set for the session.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no output folder: pass out_dir, or set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no output folder: pass out_dir, or set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        sc.setCheckpointDir(os.path.join(tempfile.mkdtemp(prefix="rollcall-"), "checkpoints"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
