@@ -100,8 +100,11 @@ def headcount_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 # ---------------------------------------------------------------------------
 
 
-def verdicts_sql(attempt_filter: str = "TRUE", prefix: str = "") -> str:
-    """SQL CTEs ending in ``{prefix}verdicts`` for the attempts matching ``attempt_filter``."""
+def verdicts_sql(attempt_filter: str = "TRUE", prefix: str = "", slot_order: str = "ts, attempt_id") -> str:
+    """SQL CTEs ending in ``{prefix}verdicts`` for the attempts matching ``attempt_filter``.
+
+    ``slot_order`` decides which passer of a slot is accepted.
+    """
     p = prefix
     return f"""
 {p}att AS (SELECT DISTINCT * FROM attempts WHERE {attempt_filter}),
@@ -142,7 +145,7 @@ def verdicts_sql(attempt_filter: str = "TRUE", prefix: str = "") -> str:
   SELECT attempt_id, checkin_id, user_id, ts, received_at, way_id, list_id, type_id, occurrence,
          CASE WHEN pre IS NOT NULL THEN pre
               WHEN row_number() OVER (PARTITION BY checkin_id, user_id, occurrence, pre IS NULL
-                                      ORDER BY ts, attempt_id) = 1 THEN 'accepted'
+                                      ORDER BY {slot_order}) = 1 THEN 'accepted'
               ELSE 'duplicate' END AS verdict
   FROM {p}screened
 )"""
