@@ -16,9 +16,8 @@ Plan shape (what to expect in ``explain``): the activity columns needed are
 joined with a size-checked broadcast; the roster check is one shuffle join on
 ``(list_id, user_id)`` against distinct memberships; the first passer of each
 slot is found with a partially aggregated ``min`` and joined back, which keeps
-a hot slot out of a single sort. Redelivered copies of an attempt share every
-column, so they are dropped inside the existing partitioning instead of a
-separate shuffle on ``attempt_id``.
+a hot slot out of a single sort. Redelivered copies of an attempt are
+identical rows and are dropped first by one hash ``distinct()``.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.geo import haversine_m, within_radius
 from rollcall.functions.joins import broadcast_if_small
+from rollcall.functions.ordering import order_key
 from rollcall.functions.schedule import is_open_at, occurrence_of
 
 UNKNOWN_ACTIVITY = "unknown_activity"
@@ -48,6 +48,9 @@ METHOD_POSITION = 3
 
 SLOT = ["checkin_id", "user_id", "occurrence"]
 
+# Attempt columns the ladder reads.
+ATTEMPT_COLS = ["attempt_id", "checkin_id", "user_id", "ts", "received_at", "way_id", "code", "token_exp", "lat", "lng"]
+
 # Activity columns the ladder reads, renamed so they never clash with the
 # attempt's own columns.
 _ACTIVITY_COLS = {
@@ -89,8 +92,8 @@ def distance_col() -> Column:
 
 
 def dedupe_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per ``attempt_id``; redelivered copies are identical rows."""
-    return attempts.dropDuplicates(["attempt_id"])
+    """One row per ``attempt_id``; redelivered copies are identical rows, so a hash ``distinct`` suffices."""
+    return attempts.distinct()
 
 
 def code_checks(attempts: DataFrame, activities: DataFrame) -> DataFrame:
@@ -169,9 +172,7 @@ def screen_attempts(attempts: DataFrame, activities: DataFrame, memberships: Dat
         .dropDuplicates()
         .withColumn("is_member", F.lit(True))
     )
-    att = attempts.select(
-        "attempt_id", "checkin_id", "user_id", "ts", "received_at", "way_id", "code", "token_exp", "lat", "lng"
-    )
+    att = attempts.select(*ATTEMPT_COLS)
     joined = att.join(act, "checkin_id", "left").join(members, ["a_list_id", "user_id"], "left")
     known = F.coalesce(F.col("a_known"), F.lit(False))
     is_open = is_open_at(F.col("ts"), prefix="a_")
@@ -199,32 +200,29 @@ def screen_attempts(attempts: DataFrame, activities: DataFrame, memberships: Dat
 def judge_attempts(attempts: DataFrame, activities: DataFrame, memberships: DataFrame) -> DataFrame:
     """One verdict per distinct ``attempt_id`` by the full ladder.
 
-    Columns: attempt_id, checkin_id, user_id, ts, received_at, way_id,
-    list_id, type_id, occurrence, verdict.
+    Redelivered copies are identical rows, so one hash ``distinct()`` (with
+    map-side pre-aggregation, which also collapses a hot group of copies)
+    removes them first. The first passer of every slot comes from a
+    partially aggregated conditional ``min`` over the screened attempts,
+    joined back to them; both consumers read the same screened plan, so the
+    scan and the de-duplicating shuffle run once. Columns: attempt_id,
+    checkin_id, user_id, ts, received_at, way_id, list_id, type_id,
+    occurrence, verdict.
     """
-    screened = screen_attempts(attempts, activities, memberships)
-    cols = ["attempt_id", "checkin_id", "user_id", "ts", "received_at", "way_id", "list_id", "type_id", "occurrence"]
-
-    rejected = (
-        screened.filter(~F.col("passed"))
-        # Copies share list_id and user_id, so this reuses the roster join's partitioning.
-        .dropDuplicates(["list_id", "user_id", "attempt_id"])
-        .select(*cols, "verdict")
+    screened = screen_attempts(attempts.select(*ATTEMPT_COLS).distinct(), activities, memberships).withColumn(
+        "_slot", F.struct(*SLOT)
     )
-
-    passed = screened.filter(F.col("passed"))
-    firsts = passed.groupBy(*SLOT).agg(F.min(F.struct("ts", "attempt_id")).alias("first"))
-    contested = (
-        passed.join(firsts, SLOT, "inner")
-        .dropDuplicates(SLOT + ["attempt_id"])
-        .select(
-            *cols,
-            F.when(F.struct("ts", "attempt_id") == F.col("first"), F.lit(ACCEPTED))
-            .otherwise(F.lit(DUPLICATE))
-            .alias("verdict"),
-        )
+    order = order_key("ts", "attempt_id")
+    # Keyed by one struct column: nothing is inferred from it that could push
+    # a different filter into one of the two readers of ``screened``.
+    firsts = screened.groupBy("_slot").agg(F.min(F.when(F.col("passed"), order)).alias("first"))
+    cols = ["attempt_id", "checkin_id", "user_id", "ts", "received_at", "way_id", "list_id", "type_id", "occurrence"]
+    return screened.join(firsts, "_slot", "left").select(
+        *cols,
+        F.coalesce(
+            F.col("verdict"), F.when(order == F.col("first"), F.lit(ACCEPTED)).otherwise(F.lit(DUPLICATE))
+        ).alias("verdict"),
     )
-    return rejected.unionByName(contested)
 
 
 def accepted_attendance(verdicts: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall import schemas
+from rollcall.functions.ordering import order_key
 from rollcall.operators.admission import ACCEPTED, DUPLICATE, SLOT, screen_attempts
 from rollcall.streaming.common import BATCH, latest_per_key, read_log, with_batch, write_batch
 
@@ -83,12 +84,12 @@ def judge_batch(batch: DataFrame, activities: DataFrame, memberships: DataFrame,
     firsts = (
         passed.filter(F.col("_taken").isNull())
         .groupBy(*SLOT)
-        .agg(F.min(F.struct("received_at", "attempt_id")).alias("_first"))
+        .agg(F.min(order_key("received_at", "attempt_id")).alias("_first"))
     )
     contested = passed.join(firsts, SLOT, "left").withColumn(
         "verdict",
         F.when(
-            F.col("_taken").isNull() & (F.struct("received_at", "attempt_id") == F.col("_first")), F.lit(ACCEPTED)
+            F.col("_taken").isNull() & (order_key("received_at", "attempt_id") == F.col("_first")), F.lit(ACCEPTED)
         ).otherwise(F.lit(DUPLICATE)),
     )
     return rejected.unionByName(contested.select(*cols))
