@@ -16,9 +16,10 @@ from rollcall.functions.schedule import ONE_OFF, RECURRING
 from rollcall.operators.admission import ACCEPTED
 from rollcall.operators.records import distinct_members, roster_sizes
 
-# Relative standard deviation of the distinct-count sketch: 0.4% error, so a
-# 3% miss is more than seven standard deviations away.
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketch (DataSketches HLL, 2^16 registers): about
+# 0.4% relative error, so a 3% miss is some seven standard deviations away.
+# Small sets are held as exact coupon lists before the sketch switches mode.
+HLL_LG_K = 16
 # Groups whose estimate is below this are counted exactly.
 EXACT_BELOW = 200
 # Rank accuracy of approximate percentiles: rank error at most n / 10000.
@@ -266,12 +267,14 @@ def busiest_slots(verdicts: DataFrame, top: int = 20) -> DataFrame:
 def approx_distinct_daily_users(attempts: DataFrame) -> DataFrame:
     """Per day and method: distinct users who tried, by sketch; exact where it is small.
 
-    The sketch (HyperLogLog++) merges map-side, so cost does not grow with
-    the number of users. Groups estimated below ``EXACT_BELOW`` are then
-    counted exactly from their own rows only.
+    The sketch (DataSketches HyperLogLog) merges map-side, so cost does not
+    grow with the number of users. Groups estimated below ``EXACT_BELOW``
+    are then counted exactly from their own rows only.
     """
     keyed = attempts.select(F.to_date("ts").alias("day"), "way_id", "user_id")
-    est = keyed.groupBy("day", "way_id").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("estimate"))
+    est = keyed.groupBy("day", "way_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("estimate")
+    )
     small = broadcast_if_small(est.filter(F.col("estimate") < EXACT_BELOW).select("day", "way_id"))
     exact = (
         keyed.join(small, ["day", "way_id"], "left_semi")
