@@ -228,3 +228,24 @@ def email_owners(users: DataFrame) -> DataFrame:
         F.min_by("username", "user_id").alias("username"),
         F.count(F.lit(1)).alias("accounts"),
     )
+
+
+def lookup_users(users: DataFrame, references: DataFrame) -> DataFrame:
+    """Resolve referenced user ids to their account.
+
+    ``references``: (user_id, source) rows, one per reference. One row per
+    distinct referenced id: username and email (null when unknown), ``found``,
+    the number of references and the sorted list of sources that hold them.
+    """
+    per_id = references.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("references"), F.array_sort(F.collect_set("source")).alias("sources")
+    )
+    known = users.select("user_id", "username", "email").withColumn("found", F.lit(True))
+    return per_id.join(known, "user_id", "left").select(
+        "user_id",
+        "username",
+        "email",
+        F.coalesce(F.col("found"), F.lit(False)).alias("found"),
+        "references",
+        "sources",
+    )

@@ -6,7 +6,10 @@ Each function takes ``(spark, data_dir)`` plus keyword parameters; the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.functions.schedule import ts_lit
 from rollcall.operators import reports
@@ -92,6 +95,26 @@ def email_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.email_owners(Tables(spark, data_dir).users)
 
 
+def user_references(t: Tables) -> DataFrame:
+    """Every place a table names a user: (user_id, source)."""
+    parts = [
+        t.memberships.select("user_id", F.lit("memberships").alias("source")),
+        t.records.select("user_id", F.lit("records").alias("source")),
+        t.attempts.select("user_id", F.lit("attempts").alias("source")),
+        t.activities.select(F.col("author_id").alias("user_id"), F.lit("activities").alias("source")),
+        t.rosters.select(F.col("author_id").alias("user_id"), F.lit("rosters").alias("source")),
+        t.period_stats.select("user_id", F.lit("period_stats").alias("source")),
+        t.change_requests.select("user_id", F.lit("change_requests").alias("source")),
+    ]
+    return reduce(DataFrame.unionByName, parts).filter(F.col("user_id").isNotNull())
+
+
+def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user id referenced by any table, resolved to its account, with a found flag."""
+    t = Tables(spark, data_dir)
+    return reports.lookup_users(t.users, user_references(t))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL, at the default parameters.
 # ---------------------------------------------------------------------------
@@ -235,3 +258,20 @@ SELECT lower(email) AS email, min(user_id) AS user_id, arg_min(username, user_id
 FROM users WHERE email IS NOT NULL AND email <> ''
 GROUP BY lower(email)
 """
+
+LOOKUP_USERS_SQL = """
+WITH refs AS (
+  SELECT user_id, 'memberships' AS source FROM memberships
+  UNION ALL SELECT user_id, 'records' FROM records
+  UNION ALL SELECT user_id, 'attempts' FROM attempts
+  UNION ALL SELECT author_id, 'activities' FROM activities
+  UNION ALL SELECT author_id, 'rosters' FROM rosters
+  UNION ALL SELECT user_id, 'period_stats' FROM period_stats
+  UNION ALL SELECT user_id, 'change_requests' FROM change_requests
+), per AS (
+  SELECT user_id, count(*) AS n, list_sort(list_distinct(list(source))) AS sources
+  FROM refs WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT p.user_id, u.username, u.email, u.user_id IS NOT NULL AS found, CAST(p.n AS BIGINT) AS references, p.sources
+FROM per p LEFT JOIN users u ON u.user_id = p.user_id
+"""
