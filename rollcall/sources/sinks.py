@@ -45,6 +45,17 @@ def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> st
     return f"{shared_root(spark)}/rollcall-runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def cluster_by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The ``rebalance`` hint shuffles by the partition columns and lets
+    adaptive execution merge small groups and split a skewed one, so each
+    folder gets few, reasonably sized files even when one value holds a third
+    of the rows.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_snapshot(
     df: DataFrame,
     path: str,
@@ -56,6 +67,8 @@ def write_snapshot(
     The mode is ``errorifexists``: a snapshot folder is written once and never
     replaced, so an input can never be overwritten by mistake.
     """
+    if partition_by:
+        df = cluster_by_partition(df, partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

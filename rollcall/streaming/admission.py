@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from rollcall import schemas
 from rollcall.functions.ordering import order_key
-from rollcall.operators.admission import ACCEPTED, DUPLICATE, SLOT, screen_attempts
+from rollcall.operators.admission import ACCEPTED, ATTEMPT_COLS, DUPLICATE, SLOT, screen_attempts
 from rollcall.streaming.common import BATCH, latest_per_key, read_log, with_batch, write_batch
 
 VERDICT_ROW = T.StructType(
@@ -72,27 +72,24 @@ WINDOW = "10 minutes"
 
 def judge_batch(batch: DataFrame, activities: DataFrame, memberships: DataFrame, seen: DataFrame,
                 taken: DataFrame) -> DataFrame:
-    """Verdicts of one micro-batch given the ids already judged and the slots already taken."""
-    fresh = batch.dropDuplicates(["attempt_id"]).withColumn("day", F.to_date("ts"))
-    fresh = fresh.join(seen.select("attempt_id", "day").dropDuplicates(), ["attempt_id", "day"], "left_anti")
-    screened = screen_attempts(fresh.drop("day"), activities, memberships)
-    cols = [f.name for f in VERDICT_ROW.fields]
-    rejected = screened.filter(~F.col("passed")).select(*cols)
-    passed = screened.filter(F.col("passed")).join(
-        taken.select(*SLOT).dropDuplicates().withColumn("_taken", F.lit(True)), SLOT, "left"
+    """Verdicts of one micro-batch given the ids already judged and the slots already taken.
+
+    Look-ups of earlier batches join on the logs' date partition columns
+    (``day``, ``occurrence``), so dynamic partition pruning reads only the
+    days this batch touches.
+    """
+    fresh = batch.select(*ATTEMPT_COLS).distinct().withColumn("day", F.to_date("ts"))
+    fresh = fresh.join(seen.select("attempt_id", "day").distinct(), ["attempt_id", "day"], "left_anti")
+    screened = screen_attempts(fresh.drop("day"), activities, memberships).withColumn("_slot", F.struct(*SLOT))
+    order = order_key("received_at", "attempt_id")
+    firsts = screened.groupBy("_slot").agg(F.min(F.when(F.col("passed"), order)).alias("_first"))
+    held = taken.select(*SLOT).distinct().withColumn("_taken", F.lit(True))
+    judged = screened.join(firsts, "_slot", "left").join(held, SLOT, "left")
+    verdict = F.coalesce(
+        F.col("verdict"),
+        F.when(F.col("_taken").isNull() & (order == F.col("_first")), F.lit(ACCEPTED)).otherwise(F.lit(DUPLICATE)),
     )
-    firsts = (
-        passed.filter(F.col("_taken").isNull())
-        .groupBy(*SLOT)
-        .agg(F.min(order_key("received_at", "attempt_id")).alias("_first"))
-    )
-    contested = passed.join(firsts, SLOT, "left").withColumn(
-        "verdict",
-        F.when(
-            F.col("_taken").isNull() & (order_key("received_at", "attempt_id") == F.col("_first")), F.lit(ACCEPTED)
-        ).otherwise(F.lit(DUPLICATE)),
-    )
-    return rejected.unionByName(contested.select(*cols))
+    return judged.select(*[F.col(f.name) for f in VERDICT_ROW.fields if f.name != "verdict"], verdict.alias("verdict"))
 
 
 def admission_writer(activities: DataFrame, memberships: DataFrame, run: str):
