@@ -13,11 +13,11 @@ Every attempt gets exactly one verdict; the first matching rung wins:
 6. ``accepted``.
 
 Plan shape (what to expect in ``explain``): the activity columns needed are
-joined with a size-checked broadcast; the roster check is one shuffle join on
+joined with a size-checked broadcast; the roster check is a join on
 ``(list_id, user_id)`` against distinct memberships; the first passer of each
-slot is found with a partially aggregated ``min`` and joined back, which keeps
-a hot slot out of a single sort. Redelivered copies of an attempt are
-identical rows and are dropped first by one hash ``distinct()``.
+slot is found with a partially aggregated ``min`` over an order key and joined
+back, which keeps a hot slot out of a single sort. Redelivered copies of an
+attempt are identical rows and are dropped by one hash ``distinct()``.
 """
 
 from __future__ import annotations
@@ -197,25 +197,44 @@ def screen_attempts(attempts: DataFrame, activities: DataFrame, memberships: Dat
     ).withColumn("passed", F.col("verdict").isNull())
 
 
+def first_passers(attempts: DataFrame, activities: DataFrame, memberships: DataFrame,
+                  order: Column | None = None) -> DataFrame:
+    """Per slot, the order key of its first attempt that passes rungs 1-4.
+
+    Computed from the raw attempts: copies do not change a minimum, so no
+    de-duplication is needed, and attempts are narrowed to those open and
+    with a valid proof before the roster semi-join. Columns: ``_slot``
+    (struct of checkin_id, user_id, occurrence), ``first``.
+    """
+    order = order if order is not None else order_key("ts", "attempt_id")
+    act = activity_side(activities)
+    members = memberships.select(F.col("list_id").alias("a_list_id"), "user_id").dropDuplicates()
+    cand = (
+        attempts.select(*ATTEMPT_COLS)
+        .join(act, "checkin_id", "inner")
+        .filter(is_open_at(F.col("ts"), prefix="a_") & proof_ok())
+        .join(members, ["a_list_id", "user_id"], "left_semi")
+    )
+    slot = F.struct(F.col("checkin_id"), F.col("user_id"), occurrence_of(F.col("ts"), prefix="a_").alias("occurrence"))
+    return cand.groupBy(slot.alias("_slot")).agg(F.min(order).alias("first"))
+
+
 def judge_attempts(attempts: DataFrame, activities: DataFrame, memberships: DataFrame) -> DataFrame:
     """One verdict per distinct ``attempt_id`` by the full ladder.
 
     Redelivered copies are identical rows, so one hash ``distinct()`` (with
     map-side pre-aggregation, which also collapses a hot group of copies)
-    removes them first. The first passer of every slot comes from a
-    partially aggregated conditional ``min`` over the screened attempts,
-    joined back to them; both consumers read the same screened plan, so the
-    scan and the de-duplicating shuffle run once. Columns: attempt_id,
-    checkin_id, user_id, ts, received_at, way_id, list_id, type_id,
-    occurrence, verdict.
+    removes them. The first passer of every slot comes from a partially
+    aggregated ``min`` (:func:`first_passers`) joined back on a struct slot
+    key, so a hot slot never meets in one task and filters applied to the
+    result cannot leak into the aggregate. Columns: attempt_id, checkin_id,
+    user_id, ts, received_at, way_id, list_id, type_id, occurrence, verdict.
     """
     screened = screen_attempts(attempts.select(*ATTEMPT_COLS).distinct(), activities, memberships).withColumn(
         "_slot", F.struct(*SLOT)
     )
     order = order_key("ts", "attempt_id")
-    # Keyed by one struct column: nothing is inferred from it that could push
-    # a different filter into one of the two readers of ``screened``.
-    firsts = screened.groupBy("_slot").agg(F.min(F.when(F.col("passed"), order)).alias("first"))
+    firsts = first_passers(attempts, activities, memberships, order)
     cols = ["attempt_id", "checkin_id", "user_id", "ts", "received_at", "way_id", "list_id", "type_id", "occurrence"]
     return screened.join(firsts, "_slot", "left").select(
         *cols,
