@@ -158,15 +158,17 @@ def failed_proof_verdict() -> Column:
     )
 
 
-def screen_attempts(attempts: DataFrame, activities: DataFrame, memberships: DataFrame) -> DataFrame:
+def screen_attempts(attempts: DataFrame, activities: DataFrame, memberships: DataFrame,
+                    act: DataFrame | None = None) -> DataFrame:
     """Attempts with their activity facts and the verdict of rungs 1-4.
 
     ``verdict`` is null for attempts that pass rungs 1-4 (``passed``); those
     compete for their slot. Copies of an attempt are not removed here.
     Output columns: attempt_id, checkin_id, user_id, ts, received_at, way_id,
-    list_id, type_id, occurrence, passed, verdict.
+    list_id, type_id, occurrence, passed, verdict. ``act`` is the prepared
+    activity side, when the caller already has it.
     """
-    act = activity_side(activities)
+    act = act if act is not None else activity_side(activities)
     members = (
         memberships.select(F.col("list_id").alias("a_list_id"), "user_id")
         .dropDuplicates()
@@ -198,7 +200,7 @@ def screen_attempts(attempts: DataFrame, activities: DataFrame, memberships: Dat
 
 
 def first_passers(attempts: DataFrame, activities: DataFrame, memberships: DataFrame,
-                  order: Column | None = None) -> DataFrame:
+                  order: Column | None = None, act: DataFrame | None = None) -> DataFrame:
     """Per slot, the order key of its first attempt that passes rungs 1-4.
 
     Computed from the raw attempts: copies do not change a minimum, so no
@@ -207,7 +209,7 @@ def first_passers(attempts: DataFrame, activities: DataFrame, memberships: DataF
     (struct of checkin_id, user_id, occurrence), ``first``.
     """
     order = order if order is not None else order_key("ts", "attempt_id")
-    act = activity_side(activities)
+    act = act if act is not None else activity_side(activities)
     members = memberships.select(F.col("list_id").alias("a_list_id"), "user_id").dropDuplicates()
     cand = (
         attempts.select(*ATTEMPT_COLS)
@@ -230,11 +232,12 @@ def judge_attempts(attempts: DataFrame, activities: DataFrame, memberships: Data
     result cannot leak into the aggregate. Columns: attempt_id, checkin_id,
     user_id, ts, received_at, way_id, list_id, type_id, occurrence, verdict.
     """
-    screened = screen_attempts(attempts.select(*ATTEMPT_COLS).distinct(), activities, memberships).withColumn(
+    act = activity_side(activities)
+    screened = screen_attempts(attempts.select(*ATTEMPT_COLS).distinct(), activities, memberships, act).withColumn(
         "_slot", F.struct(*SLOT)
     )
     order = order_key("ts", "attempt_id")
-    firsts = first_passers(attempts, activities, memberships, order)
+    firsts = first_passers(attempts, activities, memberships, order, act)
     cols = ["attempt_id", "checkin_id", "user_id", "ts", "received_at", "way_id", "list_id", "type_id", "occurrence"]
     return screened.join(firsts, "_slot", "left").select(
         *cols,
