@@ -14,6 +14,7 @@ from rollcall.functions.schedule import ONE_OFF, RECURRING, ts_lit
 from rollcall.operators import records as rec_ops
 from rollcall.operators import reports
 from rollcall.plans.checkins import DEFAULT_AS_OF, verdicts_sql
+from rollcall.plans.reports import CHECKIN_HISTORY_SQL, CREATED_ACTIVITIES_SQL, PENDING_ACTIVITIES_SQL
 from rollcall.sources.sinks import export_json, new_run_dir
 from rollcall.sources.tables import Tables
 
@@ -177,3 +178,17 @@ FROM records s FULL OUTER JOIN derived d ON s.checkin_id = d.checkin_id AND s.us
 WHERE s.checkin_id IS NULL OR d.checkin_id IS NULL OR s.is_checked <> d.is_checked
 """
 )
+
+USER_LISTS_EXPORT_SQL = f"""
+WITH pending AS ({PENDING_ACTIVITIES_SQL}),
+created AS ({CREATED_ACTIVITIES_SQL}),
+history AS ({CHECKIN_HISTORY_SQL}),
+p AS (SELECT user_id, list(CAST(checkin_id AS VARCHAR) ORDER BY rank) AS ids FROM pending GROUP BY user_id),
+c AS (SELECT author_id AS user_id, list(CAST(checkin_id AS VARCHAR) ORDER BY rank) AS ids FROM created
+      GROUP BY author_id),
+h AS (SELECT user_id, list(CAST(checkin_id AS VARCHAR) ORDER BY rank) AS ids FROM history GROUP BY user_id)
+SELECT u.user_id, COALESCE(p.ids, CAST([] AS VARCHAR[])) AS pending, COALESCE(c.ids, CAST([] AS VARCHAR[])) AS created,
+       COALESCE(h.ids, CAST([] AS VARCHAR[])) AS history
+FROM users u LEFT JOIN p ON p.user_id = u.user_id LEFT JOIN c ON c.user_id = u.user_id
+LEFT JOIN h ON h.user_id = u.user_id
+"""
