@@ -285,3 +285,30 @@ def approx_distinct_daily_users(attempts: DataFrame) -> DataFrame:
     return est.join(exact, ["day", "way_id"], "left").select(
         "day", "way_id", F.coalesce(F.col("exact"), F.col("estimate")).alias("users_estimate")
     )
+
+
+def method_funnel_weekly(verdicts: DataFrame) -> DataFrame:
+    """Per Monday week of ``ts`` and attempt method: where attempts end on the admission ladder.
+
+    Counts attempts, accepted ones and each rejection rung (unknown activity,
+    closed, failed proof, not a member, duplicate), and the acceptance rate.
+    """
+    v = F.col("verdict")
+    proof = v.isin("bad_code", "token_expired", "out_of_range", "bad_method")
+
+    def n(cond: Column) -> Column:
+        return F.count(F.when(cond, F.lit(1)))
+
+    return (
+        verdicts.groupBy(F.trunc(F.to_date("ts"), "week").alias("week_start"), "way_id")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            n(v == ACCEPTED).alias("accepted"),
+            n(v == "unknown_activity").alias("unknown_activity"),
+            n(v == "closed").alias("closed"),
+            n(proof).alias("failed_proof"),
+            n(v == "not_member").alias("not_member"),
+            n(v == "duplicate").alias("duplicate"),
+        )
+        .withColumn("acceptance_rate", F.col("accepted").cast("double") / F.col("attempts").cast("double"))
+    )

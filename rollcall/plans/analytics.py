@@ -73,6 +73,11 @@ def approx_distinct_daily_users(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.approx_distinct_daily_users(Tables(spark, data_dir).attempts)
 
 
+def method_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and check-in method: attempts, accepted, and rejections by ladder rung."""
+    return analytics.method_funnel_weekly(_verdicts(Tables(spark, data_dir)))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL (exact queries only).
 # ---------------------------------------------------------------------------
@@ -196,3 +201,19 @@ SELECT CAST(row_number() OVER (ORDER BY checked DESC, checkin_id, occurrence) AS
 FROM c ORDER BY rank LIMIT 20
 """
 )
+
+METHOD_FUNNEL_WEEKLY_SQL = (
+    _V
+    + """
+SELECT CAST(date_trunc('week', ts) AS DATE) AS week_start, way_id, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(*) FILTER (WHERE verdict = 'accepted') AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE verdict = 'unknown_activity') AS BIGINT) AS unknown_activity,
+       CAST(count(*) FILTER (WHERE verdict = 'closed') AS BIGINT) AS closed,
+       CAST(count(*) FILTER (WHERE verdict IN ('bad_code', 'token_expired', 'out_of_range', 'bad_method')) AS BIGINT)
+         AS failed_proof,
+       CAST(count(*) FILTER (WHERE verdict = 'not_member') AS BIGINT) AS not_member,
+       CAST(count(*) FILTER (WHERE verdict = 'duplicate') AS BIGINT) AS duplicate,
+       count(*) FILTER (WHERE verdict = 'accepted') / count(*) AS acceptance_rate
+FROM verdicts GROUP BY 1, 2
+"""
+)
