@@ -272,9 +272,11 @@ def approx_distinct_daily_users(attempts: DataFrame) -> DataFrame:
     are then counted exactly from their own rows only.
     """
     keyed = attempts.select(F.to_date("ts").alias("day"), "way_id", "user_id")
+    # One row per (day, method): materialised once, so the size check and the
+    # exact pass below do not recompute the sketches.
     est = keyed.groupBy("day", "way_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("estimate")
-    )
+    ).checkpoint(eager=True)
     small = broadcast_if_small(est.filter(F.col("estimate") < EXACT_BELOW).select("day", "way_id"))
     exact = (
         keyed.join(small, ["day", "way_id"], "left_semi")

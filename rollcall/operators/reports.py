@@ -2,10 +2,10 @@
 
 Paging is per key on a total order (id as the tie-break), through
 :func:`rollcall.functions.paging.page_by`, whose rank filter lets Spark keep
-only the top ranks of every key before the shuffle. Names are looked up for
-the rows that survive paging, and lookups of a few ids in a large ``users``
-table go through a size-checked broadcast semi-join, so ``users`` is
-filtered while it is scanned instead of being shuffled.
+only the top ranks of every key before the shuffle. Names are looked up only
+for the rows that survive paging. That join is left to adaptive execution,
+which broadcasts the page once its real size is known; an explicit size
+check there would compute the whole paging pipeline twice.
 """
 
 from __future__ import annotations
@@ -20,7 +20,11 @@ from rollcall.operators.records import distinct_members
 
 
 def names_of(users: DataFrame, ids: DataFrame, id_col: str, name_col: str) -> DataFrame:
-    """(id_col, name_col) for the users whose ids appear in ``ids[id_col]``."""
+    """(id_col, name_col) for the users whose ids appear in ``ids[id_col]``.
+
+    For ``ids`` read straight from a table: the size check reads at most its
+    bound of rows, and ``users`` is then filtered while it is scanned.
+    """
     wanted = broadcast_if_small(ids.select(F.col(id_col).alias("user_id")).dropDuplicates())
     return users.select("user_id", "username").join(wanted, "user_id", "left_semi").select(
         F.col("user_id").alias(id_col), F.col("username").alias(name_col)
@@ -38,8 +42,12 @@ def checked_pairs(records: DataFrame) -> DataFrame:
 
 
 def _with_usernames(paged: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
-    names = names_of(users, paged, "user_id", "username")
-    return paged.join(names, "user_id", "left").select(*cols)
+    return paged.join(users.select("user_id", "username"), "user_id", "left").select(*cols)
+
+
+def _with_author_names(paged: DataFrame, users: DataFrame) -> DataFrame:
+    authors = users.select(F.col("user_id").alias("author_id"), F.col("username").alias("author_name"))
+    return paged.join(authors, "author_id", "left")
 
 
 def unchecked_members(activities, memberships, records, users, page: int = 1, size: int = 10) -> DataFrame:
@@ -137,8 +145,7 @@ def pending_activities(activities, memberships, records, users, as_of: Column,
         .join(checked_pairs(records), ["checkin_id", "user_id"], "left_anti")
     )
     paged = page_by(pairs, ["user_id"], [F.col("create_time").desc_nulls_last(), F.col("checkin_id")], page, size)
-    authors = names_of(users, paged, "author_id", "author_name")
-    return paged.join(authors, "author_id", "left").select(
+    return _with_author_names(paged, users).select(
         "user_id", "checkin_id", "title", "author_name", "create_time", "rank"
     )
 
@@ -152,9 +159,7 @@ def created_activities(activities, rosters, page: int = 1, size: int = 10) -> Da
         page,
         size,
     )
-    lists = rosters.select("list_id", "list_name").join(
-        broadcast_if_small(paged.select("list_id").dropDuplicates()), "list_id", "left_semi"
-    )
+    lists = rosters.select("list_id", "list_name")
     return paged.join(lists, "list_id", "left").select("author_id", "checkin_id", "title", "list_name", "status", "rank")
 
 
@@ -169,8 +174,7 @@ def checkin_history(activities, records, memberships, users, page: int = 1, size
         .join(distinct_members(memberships), ["list_id", "user_id"], "left_semi")
     )
     paged = page_by(pairs, ["user_id"], [F.col("check_time").desc_nulls_last(), F.col("checkin_id")], page, size)
-    authors = names_of(users, paged, "author_id", "author_name")
-    return paged.join(authors, "author_id", "left").select(
+    return _with_author_names(paged, users).select(
         "user_id", "checkin_id", "title", "author_name", "check_time", "rank"
     )
 

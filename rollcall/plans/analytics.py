@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.schedule import ts_lit
 from rollcall.operators import admission, analytics
 from rollcall.plans.checkins import DEFAULT_AS_OF, POSITION_CHECKS_SQL, verdicts_sql
+from rollcall.sources.sinks import shared_root
 from rollcall.sources.tables import Tables
 
 
@@ -70,6 +71,7 @@ def busiest_slots(spark: SparkSession, data_dir: str, top: int = 20) -> DataFram
 
 def approx_distinct_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and method: approximately how many distinct users tried."""
+    shared_root(spark)  # the per-group estimates are checkpointed under spark.checkpoint.dir
     return analytics.approx_distinct_daily_users(Tables(spark, data_dir).attempts)
 
 
