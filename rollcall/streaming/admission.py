@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall import schemas
+from rollcall.functions.joins import broadcast_if_small
 from rollcall.functions.ordering import order_key
 from rollcall.operators.admission import ACCEPTED, ATTEMPT_COLS, DUPLICATE, SLOT, screen_attempts
 from rollcall.streaming.common import BATCH, latest_per_key, read_log, with_batch, write_batch
@@ -68,6 +69,8 @@ VERDICT_COUNT_ROW = T.StructType(
     ]
 )
 WINDOW = "10 minutes"
+# Most distinct dates one micro-batch may touch for its look-ups to be pruned by date.
+DATE_BOUND = 100_000
 
 
 def judge_batch(batch: DataFrame, activities: DataFrame, memberships: DataFrame, seen: DataFrame,
@@ -79,11 +82,20 @@ def judge_batch(batch: DataFrame, activities: DataFrame, memberships: DataFrame,
     days this batch touches.
     """
     fresh = batch.select(*ATTEMPT_COLS).distinct().withColumn("day", F.to_date("ts"))
-    fresh = fresh.join(seen.select("attempt_id", "day").distinct(), ["attempt_id", "day"], "left_anti")
+    # Semi-joining a log with the batch's (few) dates lets dynamic partition
+    # pruning skip every other date folder of the log.
+    days = broadcast_if_small(fresh.select("day").distinct(), DATE_BOUND)
+    seen_here = seen.select("attempt_id", "day").join(days, "day", "left_semi").distinct()
+    fresh = fresh.join(seen_here, ["attempt_id", "day"], "left_anti")
     screened = screen_attempts(fresh.drop("day"), activities, memberships).withColumn("_slot", F.struct(*SLOT))
     order = order_key("received_at", "attempt_id")
     firsts = screened.groupBy("_slot").agg(F.min(F.when(F.col("passed"), order)).alias("_first"))
-    held = taken.select(*SLOT).distinct().withColumn("_taken", F.lit(True))
+    occurrences = broadcast_if_small(
+        screened.filter(F.col("passed")).select("occurrence").distinct(), DATE_BOUND
+    )
+    held = (
+        taken.select(*SLOT).join(occurrences, "occurrence", "left_semi").distinct().withColumn("_taken", F.lit(True))
+    )
     judged = screened.join(firsts, "_slot", "left").join(held, SLOT, "left")
     verdict = F.coalesce(
         F.col("verdict"),
