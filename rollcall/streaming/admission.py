@@ -151,7 +151,7 @@ def headcount_writer(run: str):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = batch.select("checkin_id", "occurrence").dropDuplicates()
+        touched = broadcast_if_small(batch.select("checkin_id", "occurrence").dropDuplicates())
         counts = (
             read_attendance(spark, run)
             .join(touched, ["checkin_id", "occurrence"], "left_semi")
@@ -185,7 +185,7 @@ def verdict_counts_writer(run: str):
         touched = batch.select(verdict_window().start.alias("window_start"), "day").dropDuplicates()
         counts = (
             read_verdicts_with_day(spark, run)
-            .join(touched.select("day").dropDuplicates(), "day", "left_semi")
+            .join(broadcast_if_small(touched.select("day").dropDuplicates(), DATE_BOUND), "day", "left_semi")
             .withColumn("window_start", verdict_window().start)
             .join(touched.select("window_start").dropDuplicates(), "window_start", "left_semi")
             .groupBy("window_start", "way_id", "verdict")
