@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.calendar import GRAINS, period_end, period_start
 from rollcall.functions.schedule import RECURRING
 from rollcall.operators.admission import ACCEPTED
+from rollcall.sources.sinks import shared_root
 
 STATS_COLS = [
     "checkin_id", "user_id", "period_type", "period_start", "period_end", "checkin_count", "last_checkin_time",
@@ -56,9 +57,21 @@ def roll_up(daily: DataFrame, grain: str) -> DataFrame:
     )
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed under ``spark.checkpoint.dir``, cutting its lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def period_stats(verdicts: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataFrame:
-    """Statistics rows of the given grains from verdicts."""
+    """Statistics rows of the given grains from verdicts.
+
+    With several grains the day rows (far fewer than attempts) are computed
+    once and checkpointed, and every grain rolls up from them.
+    """
     daily = daily_counts(accepted_recurring(verdicts))
+    if len(grains) > 1:
+        daily = materialized(daily)
     out = None
     for g in grains:
         part = roll_up(daily, g)

@@ -66,15 +66,22 @@ def stats_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nightly_new_rows(t: Tables, as_of: str) -> DataFrame:
-    """Statistics of the day, week and month containing the day before ``as_of``."""
+    """Statistics of the day, week and month containing the day before ``as_of``.
+
+    Day rows are computed once for the span covering all three periods and
+    checkpointed; each grain rolls up from them.
+    """
     at = ts_lit(as_of)
     verdicts = _verdicts(t, t.attempts.filter(F.col("ts") < at))
-    accepted = stats.accepted_recurring(verdicts)
     yesterday = F.date_sub(F.to_date(at), 1)
+    lo = F.least(period_start(yesterday, "week"), period_start(yesterday, "month"))
+    hi = F.greatest(F.date_add(period_start(yesterday, "week"), 6), F.last_day(yesterday))
+    accepted = stats.accepted_recurring(verdicts).filter(F.col("day").between(lo, hi))
+    daily = stats.materialized(stats.daily_counts(accepted))
     out = None
     for grain in ("day", "week", "month"):
-        inside = accepted.filter(period_start(F.col("day"), grain) == period_start(yesterday, grain))
-        part = stats.roll_up(stats.daily_counts(inside), grain)
+        inside = daily.filter(period_start(F.col("day"), grain) == period_start(yesterday, grain))
+        part = stats.roll_up(inside, grain)
         out = part if out is None else out.unionByName(part)
     return out
 
