@@ -31,7 +31,16 @@ from pyspark.sql import types as T
 from rollcall import schemas
 from rollcall.functions.joins import broadcast_if_small
 from rollcall.functions.ordering import order_key
-from rollcall.operators.admission import ACCEPTED, ATTEMPT_COLS, DUPLICATE, SLOT, screen_attempts
+from rollcall.functions.schedule import ONE_OFF
+from rollcall.operators.admission import (
+    ACCEPTED,
+    ATTEMPT_COLS,
+    DUPLICATE,
+    SLOT,
+    activity_side,
+    first_passers,
+    screen_attempts,
+)
 from rollcall.streaming.common import BATCH, latest_per_key, read_log, with_batch, write_batch
 
 VERDICT_ROW = T.StructType(
@@ -83,15 +92,24 @@ def judge_batch(batch: DataFrame, activities: DataFrame, memberships: DataFrame,
     """
     fresh = batch.select(*ATTEMPT_COLS).distinct().withColumn("day", F.to_date("ts"))
     # Semi-joining a log with the batch's (few) dates lets dynamic partition
-    # pruning skip every other date folder of the log.
-    days = broadcast_if_small(fresh.select("day").distinct(), DATE_BOUND)
+    # pruning skip every other date folder of the log. The dates come from
+    # cheap inputs: the batch's own ts dates, and for occurrences also the
+    # start dates of one-off activities, a superset bounded by the calendar.
+    days = broadcast_if_small(batch.select(F.to_date("ts").alias("day")).distinct(), DATE_BOUND)
     seen_here = seen.select("attempt_id", "day").join(days, "day", "left_semi").distinct()
     fresh = fresh.join(seen_here, ["attempt_id", "day"], "left_anti")
-    screened = screen_attempts(fresh.drop("day"), activities, memberships).withColumn("_slot", F.struct(*SLOT))
+    act = activity_side(activities)
+    screened = screen_attempts(fresh.drop("day"), activities, memberships, act).withColumn(
+        "_slot", F.struct(*SLOT)
+    )
     order = order_key("received_at", "attempt_id")
-    firsts = screened.groupBy("_slot").agg(F.min(F.when(F.col("passed"), order)).alias("_first"))
+    # From the raw batch: a copy of an attempt judged earlier either never
+    # passed or belongs to a slot that is already taken, so it cannot change
+    # the first passer of a slot still open.
+    firsts = first_passers(batch, activities, memberships, order, act).withColumnRenamed("first", "_first")
+    one_off_days = activities.filter(F.col("type_id") == ONE_OFF).select(F.to_date("start_time").alias("occurrence"))
     occurrences = broadcast_if_small(
-        screened.filter(F.col("passed")).select("occurrence").distinct(), DATE_BOUND
+        batch.select(F.to_date("ts").alias("occurrence")).unionByName(one_off_days).distinct(), DATE_BOUND
     )
     held = (
         taken.select(*SLOT).join(occurrences, "occurrence", "left_semi").distinct().withColumn("_taken", F.lit(True))
