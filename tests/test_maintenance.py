@@ -40,3 +40,27 @@ def test_reset_purge_and_cascade(spark, out_dir):
     flags = {r["user_id"]: (r["is_checked"], r["check_time"]) for r in recs_out.collect()}
     assert flags[5] == (0, ts("2026-01-19 08:00:00"))     # checked yesterday: reset, time kept
     assert flags[6] == (1, ts("2026-01-20 00:01:00"))     # checked today: kept
+
+
+def test_integrity_audit_finds_each_kind(spark, out_dir):
+    users = [dict(user_id=1, username="Ann"), dict(user_id=2, username="ann"), dict(user_id=3, username="x" * 65)]
+    rosters = [dict(list_id=10, author_id=1, list_name="L", member_count=1)]
+    memberships = [dict(list_id=10, user_id=1), dict(list_id=10, user_id=1), dict(list_id=99, user_id=4)]
+    acts = [one_off(1, 10, "2026-01-01 09:00:00", 0)]
+    records = [dict(checkin_id=1, list_id=10, user_id=2, is_checked=0), dict(checkin_id=7, list_id=10, user_id=1,
+                                                                                is_checked=0)]
+    data = write_tables(spark, {"users": users, "rosters": rosters, "memberships": memberships,
+                                "activities": acts, "records": records})
+    got = {(r["table_name"], r["rule"], r["key_text"]): r["rows"]
+           for r in maintenance.integrity_audit_run(spark, data, out_dir=out_dir).collect()}
+    assert got == {
+        ("memberships", "duplicate_key", "10|1"): 2,
+        ("users", "duplicate_name", "ann"): 2,
+        ("users", "too_long:username", "3"): 1,
+        ("memberships", "orphan_roster", "99|4"): 1,
+        ("memberships", "orphan_user", "99|4"): 1,
+        ("records", "orphan_activity", "7|1"): 1,
+        ("records", "orphan_membership", "1|2"): 1,
+        ("activities", "duration", "1"): 1,
+        ("activities", "code_missing", "1"): 1,
+    }
