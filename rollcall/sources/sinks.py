@@ -65,7 +65,9 @@ def write_snapshot(
     """Persist ``df`` to a new folder and return a frame that reads it back.
 
     The mode is ``errorifexists``: a snapshot folder is written once and never
-    replaced, so an input can never be overwritten by mistake.
+    replaced, so an input can never be overwritten by mistake. It is read back
+    with the schema of ``df``, because an empty partitioned write leaves no
+    file to infer one from.
     """
     if partition_by:
         df = cluster_by_partition(df, partition_by)
@@ -73,10 +75,7 @@ def write_snapshot(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    reader = df.sparkSession.read.format(fmt)
-    if fmt != "parquet":
-        reader = reader.schema(df.schema)
-    return reader.load(path)
+    return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
 
 
 def export_json(df: DataFrame, path: str) -> None:
