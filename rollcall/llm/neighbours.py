@@ -27,7 +27,9 @@ from rollcall.sources.sinks import new_run_dir, write_snapshot
 # The sample that the partitioning is learned from: rows at most, and rows per cell.
 SAMPLE_ROWS = 8192
 CELL_SAMPLE = 256
-PROBES = 10
+# Cells to search, of 32 for a full sample. Vectors spread evenly over a sphere of 64 dimensions need this
+# many for a recall above 0.9; clustered ones reach it with far fewer.
+PROBES = 26
 GRAPH_LINKS = 10
 CHUNK_ROWS = 20_000
 
