@@ -4,9 +4,9 @@ A document is the set of its word shingles. In each of ``TREES`` independent
 trees it follows a path of minwise tokens: at every node the children are
 picked by the smallest tokens under fresh hash functions, so documents with a
 Jaccard similarity s stay together with probability s per token. Nodes of up to
-``NODE_SETS`` sets are compared exhaustively on the full sets. Larger nodes
-branch on, and are also compared in blocks that share some members, which ties
-large groups of copies together early.
+``NODE_SETS`` sets are compared exhaustively on the full sets. Larger nodes are
+compared in blocks that share some members, which ties large groups of copies
+together. Where that leaves a large node in several parts, it branches on.
 
 With three tokens to a first node and twelve trees, a pair at similarity 0.85
 is missed with probability 0.00001, one at 0.8 with 0.0002.
@@ -112,35 +112,21 @@ def links(keys: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, percent: int
     return root
 
 
-def similar_sets(sets: DataFrame, folder: str) -> DataFrame:
-    """(node, block, set_key): which distinct sets are to be compared with each other.
-
-    ``sets`` has set_key, n_shingles and tokens, one row per distinct set.
-    """
-    members = sets.select("set_key", "n_shingles", F.posexplode("tokens").alias("tree", "token")).select(
-        "set_key", "n_shingles", "tree", F.xxhash64("tree", "token").alias("node")
+def shared_nodes(members: DataFrame) -> DataFrame:
+    """``members`` (set_key, n_shingles, tree, node) of nodes with several sets, with the node's size."""
+    nodes = (
+        members.groupBy("node")
+        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"), F.bit_xor(F.xxhash64("set_key")).alias("who"))
+        .where("n > 1")
+        .groupBy("n", "who")  # the same sets often meet in several trees
+        .agg(F.min_by(F.struct("node", "total"), "node").alias("one"))
+        .select("one.*", "n")
     )
-    found = []
-    for depth in range(1, TREES + 1):
-        nodes = (
-            members.groupBy("node")
-            .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"), F.bit_xor(F.xxhash64("set_key")).alias("who"))
-            .where("n > 1")
-            .groupBy("n", "who")  # the same sets often meet in several trees
-            .agg(F.min_by(F.struct("node", "total"), "node").alias("one"))
-            .select("one.*", "n")
-        )
-        found.append(write_snapshot(members.join(nodes, "node"), f"{folder}/nodes-{depth}"))
-        large = found[-1].where(F.col("n") > NODE_SETS)
-        if depth == TREES or large.isEmpty():
-            break
-        next_token = F.element_at("tokens", (F.col("tree") + depth) % TREES + 1)
-        members = large.select("set_key", "tree", "node").join(sets, "set_key").select(
-            "set_key", "n_shingles", "tree", F.xxhash64("node", next_token).alias("node")
-        )
-    nodes = found[0]
-    for more in found[1:]:
-        nodes = nodes.unionByName(more)
+    return members.join(nodes, "node")
+
+
+def blocks_of(nodes: DataFrame) -> DataFrame:
+    """(node, block, set_key): which sets are to be compared with each other."""
     blocks = F.ceil(F.greatest(F.col("n") / NODE_SETS, F.col("total") / NODE_SHINGLES)).cast("int")
     shared = F.pmod(F.xxhash64("set_key", "node"), F.col("n")) < SHARED_SETS
     own = F.array(F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
@@ -149,6 +135,15 @@ def similar_sets(sets: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def branch(large: DataFrame, roots: DataFrame, sets: DataFrame, depth: int) -> DataFrame:
+    """The members of the children of those large nodes that links have not tied into one part yet."""
+    parts = large.select("node", "set_key", "tree").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    open_nodes = parts.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    next_token = F.element_at("tokens", (F.col("tree") + depth) % TREES + 1)
+    members = parts.join(open_nodes.select("node"), "node").join(sets, "set_key")
+    return members.select("set_key", "n_shingles", "tree", F.xxhash64("node", next_token).alias("node"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -190,12 +185,25 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
         .agg(F.min("id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("tokens").alias("tokens")),
         f"{folder}/sets",
     )
-    blocks = similar_sets(sets.select("set_key", "n_shingles", "tokens"), folder)
-    wanted = blocks.select("set_key").distinct().join(sets.select("set_key", "first_id"), "set_key")
-    texts = table.join(wanted.select(F.col("first_id").alias("id"), F.col("set_key").alias("wanted")), "id")
-    full = texts.select("wanted", full_set("text").alias("s")).where("wanted = s.set_key").select("s.*")
-    edges = blocks.join(full, "set_key").groupBy("node", "block").applyInArrow(compare, "a long, b long")
-    roots = write_snapshot(connected(edges, folder), f"{folder}/roots").withColumnRenamed("node", "set_key")
+    members = sets.select("set_key", "n_shingles", F.posexplode("tokens").alias("tree", "token")).select(
+        "set_key", "n_shingles", "tree", F.xxhash64("tree", "token").alias("node")
+    )
+    edges = full = None
+    for depth in range(1, TREES + 1):
+        step = f"{folder}/depth-{depth}"
+        nodes = write_snapshot(shared_nodes(members), f"{step}/nodes")
+        if full is None:  # deeper nodes hold no other sets
+            wanted = nodes.select("set_key").distinct().join(sets.select("set_key", "first_id"), "set_key")
+            texts = table.join(wanted.select(F.col("first_id").alias("id"), F.col("set_key").alias("wanted")), "id")
+            full = write_snapshot(texts.select("wanted", full_set("text").alias("s")).where("wanted = s.set_key").select("s.*"), f"{step}/full")
+        found = blocks_of(nodes).join(full, "set_key").groupBy("node", "block").applyInArrow(compare, "a long, b long")
+        edges = found if edges is None else edges.union(found)
+        edges = write_snapshot(edges.distinct(), f"{step}/edges")
+        roots = write_snapshot(connected(edges, step), f"{step}/roots").withColumnRenamed("node", "set_key")
+        large = nodes.where(F.col("n") > NODE_SETS)
+        if large.isEmpty():
+            break
+        members = branch(large, roots, sets, depth)
     firsts = roots.join(sets.select("set_key", "first_id"), "set_key")
     lowest = firsts.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = (
