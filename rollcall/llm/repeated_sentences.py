@@ -1,7 +1,8 @@
 """Remove sentences that repeat a longer passage of an earlier document.
 
-Spans of consecutive sentences are slid over every text: from each sentence,
-the fewest sentences that together have ``SPAN_WORDS`` words. Their words are
+Spans of consecutive sentences are slid over every text: from each sentence
+onwards, and up to each sentence, the fewest that together have ``SPAN_WORDS``
+words. Their words are
 hashed and joined over all documents. The first occurrence (by id, then place)
 stays, and every sentence inside any later one is removed. Short sentences that
 are merely common never form a span of their own.
@@ -42,8 +43,12 @@ def sentence_spans(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[n
     opens[1:n] = (stops[start[1:]] > stops[end[:-1]]) | (row[1:] != row[:-1])
     sentence = np.flatnonzero(opens)  # first word of each sentence, and the end
     last = np.searchsorted(sentence, sentence[:-1] + least)
-    fits = last < len(sentence)
-    begin, after = sentence[:-1][fits], sentence[last[fits]]
+    onwards = last < len(sentence)
+    top = np.searchsorted(sentence, sentence[1:] - least, "right") - 1
+    up_to = top >= 0
+    begin = np.concatenate([sentence[:-1][onwards], sentence[top[up_to]]])
+    after = np.concatenate([sentence[last[onwards]], sentence[1:][up_to]])
+    begin, after = np.divmod(np.unique(begin * (n + 1) + after), n + 1)
     inside = row[begin] == row[after - 1]
     begin, after = begin[inside], after[inside]
     content = SliceHash(SliceHash(lower).slices(start, end)).slices(begin, after)
