@@ -135,13 +135,19 @@ def blocks_of(nodes: DataFrame) -> DataFrame:
     )
 
 
-def branch(large: DataFrame, roots: DataFrame, sets: DataFrame, depth: int) -> DataFrame:
-    """The members of the children of those large nodes that links have not tied into one part yet."""
-    parts = large.select("node", "set_key", "tree").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-    open_nodes = parts.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+def open_members(large: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of those large nodes that links have not tied into one part yet."""
+    parts = large.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    several = parts.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return large.join(several.select("node"), "node")
+
+
+def branch(members: DataFrame, sets: DataFrame, depth: int) -> DataFrame:
+    """``members`` of nodes in the children that their next tokens pick."""
     next_token = F.element_at("tokens", (F.col("tree") + depth) % TREES + 1)
-    members = parts.join(open_nodes.select("node"), "node").join(sets, "set_key")
-    return members.select("set_key", "n_shingles", "tree", F.xxhash64("node", next_token).alias("node"))
+    return members.select("node", "set_key", "tree").join(sets, "set_key").select(
+        "set_key", "n_shingles", "tree", F.xxhash64("node", next_token).alias("node")
+    )
 
 
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
@@ -188,22 +194,26 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
     members = sets.select("set_key", "n_shingles", F.posexplode("tokens").alias("tree", "token")).select(
         "set_key", "n_shingles", "tree", F.xxhash64("tree", "token").alias("node")
     )
-    edges = full = None
-    for depth in range(1, TREES + 1):
-        step = f"{folder}/depth-{depth}"
-        nodes = write_snapshot(shared_nodes(members), f"{step}/nodes")
-        if full is None:  # deeper nodes hold no other sets
-            wanted = nodes.select("set_key").distinct().join(sets.select("set_key", "first_id"), "set_key")
-            texts = table.join(wanted.select(F.col("first_id").alias("id"), F.col("set_key").alias("wanted")), "id")
-            full = write_snapshot(texts.select("wanted", full_set("text").alias("s")).where("wanted = s.set_key").select("s.*"), f"{step}/full")
-        found = blocks_of(nodes).join(full, "set_key").groupBy("node", "block").applyInArrow(compare, "a long, b long")
-        edges = found if edges is None else edges.union(found)
-        edges = write_snapshot(edges.distinct(), f"{step}/edges")
-        roots = write_snapshot(connected(edges, step), f"{step}/roots").withColumnRenamed("node", "set_key")
-        large = nodes.where(F.col("n") > NODE_SETS)
+    nodes = write_snapshot(shared_nodes(members), f"{folder}/nodes-1")
+    wanted = nodes.select("set_key").distinct().join(sets.select("set_key", "first_id"), "set_key")
+    texts = table.join(wanted.select(F.col("first_id").alias("id"), F.col("set_key").alias("wanted")), "id")
+    full = write_snapshot(texts.select("wanted", full_set("text").alias("s")).where("wanted = s.set_key").select("s.*"), f"{folder}/full")
+
+    def linked(nodes: DataFrame) -> DataFrame:
+        return blocks_of(nodes).join(full, "set_key").groupBy("node", "block").applyInArrow(compare, "a long, b long")
+
+    edges = write_snapshot(linked(nodes), f"{folder}/edges-1")
+    roots = write_snapshot(connected(edges, f"{folder}/first"), f"{folder}/roots-1").withColumnRenamed("node", "set_key")
+    large = open_members(nodes.where(F.col("n") > NODE_SETS), roots)
+    deeper = None
+    for depth in range(1, TREES):
         if large.isEmpty():
             break
-        members = branch(large, roots, sets, depth)
+        nodes = write_snapshot(shared_nodes(branch(large, sets, depth)), f"{folder}/nodes-{depth + 1}")
+        large = nodes.where(F.col("n") > NODE_SETS)
+        deeper = nodes if deeper is None else deeper.unionByName(nodes)
+    if deeper is not None:
+        roots = write_snapshot(connected(edges.union(linked(deeper)), f"{folder}/second"), f"{folder}/roots-2").withColumnRenamed("node", "set_key")
     firsts = roots.join(sets.select("set_key", "first_id"), "set_key")
     lowest = firsts.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = (
