@@ -226,7 +226,8 @@ def encode_text(text: Column, tokenizer: Tokenizer) -> Column:
         offsets = np.cumsum([0, *map(len, rows)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
 
-    return encode(text)
+    # Spark repeats a deterministic function for each use of its result; encoding is worth doing once.
+    return encode.asNondeterministic()(text)
 
 
 def decode_tokens(ids: Column, tokenizer: Tokenizer) -> Column:
