@@ -11,21 +11,15 @@ from rollcall.functions.joins import broadcast_if_small
 from rollcall.functions.schedule import RECURRING
 from rollcall.operators.stats import STATS_COLS
 from rollcall.streaming.admission import ATTENDANCE_LOG
-from rollcall.streaming.common import BATCH, event_time, read_log, wall_clock, with_batch, write_batch
+from rollcall.streaming.common import event_time, read_log, wall_clock, with_batch, write_batch
 
-# How long after a period's end late check-ins are still counted.
-STATS_WATERMARK = "1 day"
-# Redelivered copies of an attempt arrive together; this bounds the de-duplication state.
-REDELIVERY_WATERMARK = "1 day"
+# How long after a period's end check-ins are still counted. Clients that were offline deliver up to three days late.
+LATENESS = "4 days"
 LATE_AFTER_S = 600
 
-LATE_ROW = T.StructType(
-    [
-        T.StructField("arrival_date", T.DateType()),
-        T.StructField("arrived", T.LongType()),
-        T.StructField("late", T.LongType()),
-        T.StructField("max_delay_s", T.LongType()),
-    ]
+ARRIVAL_LOG = with_batch(
+    T.StructType([f for f in schemas.ATTEMPTS.fields if f.name in ("attempt_id", "ts", "received_at")]),
+    ("arrival_date", T.DateType()),
 )
 
 # Window arguments per grain: tumbling days, and 7-day windows shifted to start on Mondays
@@ -34,13 +28,15 @@ _WINDOWS = {"day": ("1 day", "1 day", "0 days"), "week": ("7 days", "7 days", "4
 
 
 def start_period_stats(spark: SparkSession, run: str, activities: DataFrame, grain: str,
-                       available_now: bool = True):
+                       available_now: bool = True, lateness: str = LATENESS):
     """Day or week statistics of recurring activities, emitted once the watermark closes a period.
 
     Reads the attendance log of the admission stream, keeps recurring
     activities (a stream-static join against a size-checked broadcast) and
     aggregates per event-time window with a watermark on the check-in time,
-    in append mode: each period is written once, when it can no longer change.
+    in append mode: each period is written once, ``lateness`` after its end.
+    Check-ins that arrive later still, such as a backfill of old files, are not
+    counted here; the statistics jobs over the whole log count them.
     """
     length, slide, start = _WINDOWS[grain]
     recurring = broadcast_if_small(activities.filter(F.col("type_id") == RECURRING).select("checkin_id"))
@@ -48,7 +44,7 @@ def start_period_stats(spark: SparkSession, run: str, activities: DataFrame, gra
     agg = (
         att.join(recurring, "checkin_id", "left_semi")
         .withColumn("event_ts", event_time("check_time"))
-        .withWatermark("event_ts", STATS_WATERMARK)
+        .withWatermark("event_ts", lateness)
         .groupBy(F.window("event_ts", length, slide, start).alias("w"), "checkin_id", "user_id")
         .agg(F.count(F.lit(1)).alias("checkin_count"), F.max("check_time").alias("last_checkin_time"))
     )
@@ -73,46 +69,30 @@ def start_period_stats(spark: SparkSession, run: str, activities: DataFrame, gra
 
 
 def read_period_stats(spark: SparkSession, run: str, grain: str) -> DataFrame:
-    try:
-        return spark.read.schema(schemas.PERIOD_STATS).parquet(f"{run}/period_stats/{grain}")
-    except Exception:
-        return spark.createDataFrame([], schemas.PERIOD_STATS)
+    return read_log(spark, f"{run}/period_stats/{grain}", schemas.PERIOD_STATS)
 
 
-def late_arrivals_writer(run: str):
-    out_root = f"{run}/late_arrivals"
-
+def arrivals_writer(run: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        delay = F.timestamp_diff("SECOND", F.col("ts"), F.col("received_at"))
-        partial = batch.groupBy(F.to_date("received_at").alias("arrival_date")).agg(
-            F.count(F.lit(1)).alias("arrived"),
-            F.count(F.when(delay > LATE_AFTER_S, F.lit(1))).alias("late"),
-            F.max(delay).alias("max_delay_s"),
-        )
-        write_batch(partial, out_root, batch_id)
+        rows = batch.distinct().withColumn("arrival_date", F.to_date("received_at"))
+        write_batch(rows, f"{run}/arrivals", batch_id, ["arrival_date"])
 
     return process
 
 
 def start_late_arrivals(spark: SparkSession, attempts_path: str, run: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Per arrival day: distinct attempts, those more than ten minutes late, and the worst delay.
+    """Log the id and the two times of every attempt that lands, by arrival date.
 
-    Redelivered copies are dropped by a de-duplication bounded by a watermark
-    on the arrival time (copies carry the same ``received_at``); each batch
-    writes its partial counts, which :func:`read_late_arrivals` adds up.
+    Files may land in any order: nothing is judged late and dropped. A batch
+    only appends to the log, so its cost does not grow with the history.
+    :func:`read_late_arrivals` counts.
     """
     reader = spark.readStream.schema(schemas.ATTEMPTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = (
-        reader.parquet(attempts_path)
-        .select("attempt_id", "ts", "received_at")
-        .withColumn("arrival_ts", event_time("received_at"))
-        .withWatermark("arrival_ts", REDELIVERY_WATERMARK)
-        .dropDuplicates(["attempt_id", "arrival_ts"])
-    )
-    writer = stream.writeStream.foreachBatch(late_arrivals_writer(run)).option(
+    stream = reader.parquet(attempts_path).select("attempt_id", "ts", "received_at")
+    writer = stream.writeStream.foreachBatch(arrivals_writer(run)).option(
         "checkpointLocation", f"{run}/_checkpoints/late_arrivals"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -120,9 +100,16 @@ def start_late_arrivals(spark: SparkSession, attempts_path: str, run: str,
 
 
 def read_late_arrivals(spark: SparkSession, run: str) -> DataFrame:
-    parts = read_log(spark, f"{run}/late_arrivals", with_batch(LATE_ROW)).drop(BATCH)
-    return parts.groupBy("arrival_date").agg(
-        F.sum("arrived").cast("bigint").alias("arrived"),
-        F.sum("late").cast("bigint").alias("late"),
-        F.max("max_delay_s").alias("max_delay_s"),
+    """Per arrival day: distinct attempts, those more than ten minutes late, and the worst delay.
+
+    A redelivered attempt counts once, on the day of its first arrival.
+    """
+    first = read_log(spark, f"{run}/arrivals", ARRIVAL_LOG).groupBy("attempt_id").agg(
+        F.min("received_at").alias("received_at"), F.min_by("ts", "received_at").alias("ts")
+    )
+    delay = F.timestamp_diff("SECOND", F.col("ts"), F.col("received_at"))
+    return first.groupBy(F.to_date("received_at").alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("arrived"),
+        F.count(F.when(delay > LATE_AFTER_S, F.lit(1))).alias("late"),
+        F.max(delay).alias("max_delay_s"),
     )

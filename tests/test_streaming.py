@@ -6,7 +6,11 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
+from rollcall.plans.statistics import stats_daily
 from rollcall.plans.streams import (
     STREAM_ADMISSION_SQL,
     STREAM_HEADCOUNT_SQL,
@@ -16,7 +20,7 @@ from rollcall.plans.streams import (
 from rollcall.sources.tables import Tables
 from rollcall.streaming import admission as sa
 from rollcall.streaming import monitors
-from rollcall.streaming.common import run_to_end
+from rollcall.streaming.common import read_log, run_to_end
 from tests.compare import assert_same
 
 
@@ -67,27 +71,37 @@ def test_admission_resumes_and_equals_arrival_order(spark, small_dir):
                 STREAM_VERDICT_COUNTS_SQL, small_dir)
 
 
-def test_late_arrivals_across_batches(spark, small_dir):
+def test_late_arrivals_in_any_order(spark, small_dir):
     _, files = _landing(small_dir, parts=3)
     landing = tempfile.mkdtemp(prefix="rollcall-landing-")
     run = tempfile.mkdtemp(prefix="rollcall-run-")
-    _land(files, landing)
-    run_to_end(monitors.start_late_arrivals(spark, landing, run, max_files_per_trigger=1))
+    for k in (2, 0, 1):  # the newest rows land first, and the job is stopped and resumed in between
+        _land([files[k]], landing)
+        run_to_end(monitors.start_late_arrivals(spark, landing, run))
     assert_same(monitors.read_late_arrivals(spark, run), STREAM_LATE_ARRIVALS_SQL, small_dir)
 
 
-def test_period_stats_stream_emits_closed_periods_only(spark, small_dir):
-    from rollcall.plans.statistics import stats_daily
-
+def test_period_stats_stream_counts_closed_periods_whole(spark, small_dir):
     run = tempfile.mkdtemp(prefix="rollcall-run-")
-    _, files = _landing(small_dir, parts=2)
+    _, files = _landing(small_dir, parts=6)
     landing = tempfile.mkdtemp(prefix="rollcall-landing-")
-    _land(files, landing)
     t = Tables(spark, small_dir)
-    run_to_end(sa.start_admission(spark, landing, t.activities, t.memberships, run, max_files_per_trigger=1))
-    run_to_end(monitors.start_period_stats(spark, run, t.activities, "day"))
-    emitted = monitors.read_period_stats(spark, run, "day")
-    batch = stats_daily(spark, small_dir)
-    # Every emitted day is a closed day whose row the batch statistics also have.
-    rows = {(r["checkin_id"], r["user_id"], r["period_start"]) for r in emitted.collect()}
-    assert rows and rows <= {(r["checkin_id"], r["user_id"], r["period_start"]) for r in batch.collect()}
+    for file in files:  # each part is counted before the next one lands
+        _land([file], landing)
+        run_to_end(sa.start_admission(spark, landing, t.activities, t.memberships, run))
+        run_to_end(monitors.start_period_stats(spark, run, t.activities, "day"))
+
+    def counts(df):
+        return {(r["checkin_id"], r["user_id"], r["period_start"]): r["checkin_count"] for r in df.collect()}
+
+    emitted, batch = counts(monitors.read_period_stats(spark, run, "day")), counts(stats_daily(spark, small_dir))
+    last = max(day for _, _, day in emitted)
+    assert last > min(day for _, _, day in batch)
+    assert emitted == {key: n for key, n in batch.items() if key[2] <= last}
+
+
+def test_only_a_missing_log_counts_as_empty(spark, out_dir):
+    assert read_log(spark, os.path.join(out_dir, "none"), StructType.fromDDL("id long")).count() == 0
+    spark.range(3).write.parquet(os.path.join(out_dir, "log"))
+    with pytest.raises(AnalysisException):
+        read_log(spark, os.path.join(out_dir, "log"), StructType.fromDDL("id long, id long"))
