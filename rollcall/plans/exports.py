@@ -86,8 +86,9 @@ def activity_report_export(spark: SparkSession, data_dir: str, page: int = 1, si
     """One JSON document per activity, written as JSON lines to a new folder."""
     docs = activity_documents(Tables(spark, data_dir), page, size)
     run = new_run_dir(spark, "activity_report_export", out_dir)
-    export_json(docs, f"{run}/activities")
-    return spark.read.schema("checkin_id string, doc string").json(f"{run}/activities")
+    docs.select("doc").write.mode("errorifexists").text(f"{run}/activities")
+    written = spark.read.schema("doc string").text(f"{run}/activities")
+    return written.select(F.get_json_object("doc", "$.checkin_id").alias("checkin_id"), "doc")
 
 
 def _id_list(paged: DataFrame, key: str, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from rollcall.plans import checkins, exports, reports
 from rollcall.sources.tables import Tables
@@ -37,6 +38,12 @@ def test_activity_documents_round_trip(spark, small_dir):
         assert doc["un_checked_members"] == unchecked.get(cid, [])
 
 
+def test_each_exported_line_is_a_document(spark, small_dir, out_dir):
+    docs = {r["checkin_id"]: r["doc"] for r in exports.activity_report_export(spark, small_dir, out_dir=out_dir).collect()}
+    lines = [line for f in Path(out_dir, "activities").glob("*.txt") for line in f.read_text("utf-8").split("\n") if line]
+    assert {json.loads(line)["checkin_id"]: line for line in lines} == docs
+
+
 def test_user_lists_match_the_pages(spark, small_dir):
     lists = {r["user_id"]: r for r in exports.user_lists_export(spark, small_dir).collect()}
     pending = {}

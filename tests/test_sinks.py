@@ -7,7 +7,9 @@ import os
 import pytest
 
 from rollcall.functions.joins import broadcast_if_small
+from rollcall.plans import admission_jobs, changes, maintenance, statistics
 from rollcall.sources.sinks import new_run_dir, write_snapshot
+from tests.builders import write_tables
 
 
 def test_snapshot_folder_is_written_once(spark, out_dir):
@@ -40,3 +42,10 @@ def test_broadcast_only_within_bound(spark):
     assert hinted is not small
     plan = hinted.join(big, "id")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_jobs_without_accepted_attempts(spark):
+    data = write_tables(spark, {})
+    for job in (admission_jobs.checkin_admission_run, admission_jobs.late_attempt_reprocess, statistics.stats_full_rebuild,
+                statistics.nightly_stats_run, maintenance.nightly_maintenance_run, changes.activity_delete_run):
+        assert job(spark, data).count() == 0, job.__name__
