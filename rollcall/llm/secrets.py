@@ -3,13 +3,15 @@
 Every text is read once, byte by byte, by a deterministic automaton that
 combines all rules. It marks where a rule's match ends and where no match is
 under way, so only the few bytes between those marks are read again, rule by
-rule, to fix exact starts and ends.
+rule, to fix exact starts and ends. The body of a private key is read from
+where its first line ends.
 
 A null or empty text has no findings. Repeated rows give the same findings.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cached_property, lru_cache
 from itertools import accumulate
 from operator import getitem, itemgetter
@@ -25,12 +27,16 @@ from rollcall.llm.hashing import batch_texts
 
 
 class Rule(NamedTuple):
-    """A match is ``head`` then ``tail``, as long as possible; it counts if the tail has ``least`` bytes or more."""
+    """A match is ``head`` then ``tail``, as long as possible; it counts if the tail has ``least`` bytes or more.
+
+    A match that counts goes on over ``body``, a plain expression for bytes.
+    """
 
     kind: str
     head: str
     tail: str
     least: int = 1
+    body: bytes = b""
 
 
 def either_case(word: str) -> str:
@@ -39,12 +45,22 @@ def either_case(word: str) -> str:
 
 NAMES = "|".join(either_case(w) for w in ("password", "passwd", "secret", "token", "api_?key"))
 
+# What follows the first line of a private key: all up to its last line or, if that is missing, the fields and base64 lines.
+# Line breaks may be escaped and lines quoted or indented. A short piece belongs to the key only as the end of its last line.
+_GAP = rb"""(?:\\+[nrt]|[\s"'`>#*|,;&\\]|[+-](?=[\s"'A-Za-z0-9+/]))*+"""
+KEY_BODY = (
+    rb"(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rb"|(?:" + _GAP + rb"(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]+)*+"
+    rb"(?:" + _GAP + rb"[A-Za-z0-9+/]{16,}+=*+)*+"
+    rb"(?:(?<=[A-Za-z0-9+/=]{16})" + _GAP + rb"""[A-Za-z0-9+/]{1,15}+(?:=++|(?=\s*?(?:\n|\Z)|["'\\-])))?+"""
+)
+
 # The order settles which of two findings with the same start comes first.
 RULES = (
     Rule("assign", rf"""({NAMES})["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]+", 6),
     Rule("access", "AKIA", "[A-Z0-9]+", 16),
     Rule("hex", "", "[0-9a-f]{24,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "", 0),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "", 0, KEY_BODY),
     Rule("code_host", "gh[pousr]_", "[A-Za-z0-9]+", 36),
 )
 
@@ -115,6 +131,8 @@ class Scanner:
                         at += 1
                         continue
                     if end - self._longest(head, text, at) >= self.rules[k].least:
+                        if body := self.rules[k].body:
+                            end = re.compile(body).match(text, end).end()
                         found.append((at, k, end))
                     at = end
         return sorted(found)

@@ -70,6 +70,29 @@ def test_secrets_are_masked(spark):
     assert masked == {0: None, 1: "", 2: "é [access] and [assign]!", 3: "clean"}
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: random base64 between the usual first and last lines.
+    rng = random.Random(11)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=64)) for _ in range(20)] + ["Qx7/ab=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+    body = "\n".join(lines)
+    cases = {
+        f"é a\n{begin}\n{body}\n{end}\nz": "é a\n[private_key]\nz",
+        f"a\r\n{begin}\r\n{fields}{body}\r\n{end}\r\nz": "a\r\n[private_key]\r\nz",
+        '{"key": "' + "\\n".join([begin, *lines, end]) + '\\n"}': '{"key": "[private_key]\\n"}',
+        f"{begin}\n{body}\n{end}\nand\n{begin}\n{body}\n{end}": "[private_key]\nand\n[private_key]",
+        f"{begin}\n{fields}{body}\n\nMore text follows.": "[private_key]\n\nMore text follows.",
+        f"{begin}\n{body[:-9]}": "[private_key]",
+        f"{begin}\n{body[:300]}": "[private_key]",
+        f"> {begin}\n> " + body.replace("\n", "\n> ") + "\n\nMore.": "> [private_key]\n\nMore.",
+        f"A file opens with {begin} and then has the key.": "A file opens with [private_key] and then has the key.",
+    }
+    found = table(spark, list(cases)).withColumn("f", find_secrets(F.col("text")))
+    masked = {r.text: r.t for r in found.select("text", mask_secrets(F.col("text"), F.col("f")).alias("t")).collect()}
+    assert masked == cases
+
+
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
