@@ -1,15 +1,17 @@
 """Near-duplicate documents by a chosen-path similarity join.
 
 A document is the set of its word shingles. In each of ``TREES`` independent
-trees it follows a path of minwise tokens: at every node the children are
-picked by the smallest tokens under fresh hash functions, so documents with a
-Jaccard similarity s stay together with probability s per token. Nodes of up to
-``NODE_SETS`` sets are compared exhaustively on the full sets. Larger nodes are
-compared in blocks that share some members, which ties large groups of copies
-together. Where that leaves a large node in several parts, it branches on.
-
-With three tokens to a first node and twelve trees, a pair at similarity 0.85
-is missed with probability 0.00001, one at 0.8 with 0.0002.
+trees its smallest tokens under ``TOKENS`` hash functions lead to a node, so
+documents with a Jaccard similarity s meet with probability s per token. Nodes
+that fit into one block are compared exhaustively on the full sets. Larger ones
+are first compared in blocks that share some members, which ties large groups of
+copies together. Where that leaves a node in several parts, as with pages that
+share a template, every part but the largest is compared with all others, block
+by block. So every pair that meets in a node is compared or already linked.
+
+With three tokens and twelve trees, a pair at similarity 0.85 meets nowhere with
+probability 0.00001, one at 0.8 with 0.0002. The work for pages of one template
+grows with the square of their number.
 
 Exact copies are one set and are never paired. A document with fewer words
 than a shingle is one shingle. One without words (or text) has an empty set
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.graph import connected
@@ -33,6 +35,9 @@ TOKENS = 3
 NODE_SETS = 400
 NODE_SHINGLES = 4_000_000
 SHARED_SETS = 16
+# Most sets and shingles on each side when the parts of a node are compared.
+SIDE_SETS = 1000
+SIDE_SHINGLES = NODE_SHINGLES // 2
 
 # Everything but white space.
 WORD_BYTES = word_table((0x00, 0x08), (0x0E, 0x1F), (0x21, 0xFF))
@@ -112,6 +117,28 @@ def links(keys: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, percent: int
     return root
 
 
+def part_links(parts: np.ndarray, source: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of ``parts`` that the ``source`` sets link with others; no more than it takes to join them."""
+    codes = np.unique(hashes, return_inverse=True)[1]
+    size = np.diff(bounds)
+    names, part = np.unique(parts, return_inverse=True)
+    marked = np.zeros(len(codes) + 1, bool)
+    found = []
+    for i in np.flatnonzero(source):
+        other = part != part[i]
+        if not other.any():
+            break
+        own = codes[bounds[i] : bounds[i + 1]]
+        marked[own] = True
+        common = np.add.reduceat(marked[codes], bounds[:-1], dtype=np.int64)
+        marked[own] = False
+        near = other & (100 * common >= percent * (size + size[i] - common))
+        for p in np.unique(part[near]):
+            found.append((int(names[part[i]]), int(names[p])))
+            part[part == p] = part[i]
+    return found
+
+
 def shared_nodes(members: DataFrame) -> DataFrame:
     """``members`` (set_key, n_shingles, tree, node) of nodes with several sets, with the node's size."""
     nodes = (
@@ -125,28 +152,52 @@ def shared_nodes(members: DataFrame) -> DataFrame:
     return members.join(nodes, "node")
 
 
+def n_blocks(n: str, total: str, most_sets: int, most_shingles: int) -> Column:
+    return F.ceil(F.greatest(F.col(n) / most_sets, F.col(total) / most_shingles)).cast("int")
+
+
 def blocks_of(nodes: DataFrame) -> DataFrame:
     """(node, block, set_key): which sets are to be compared with each other."""
-    blocks = F.ceil(F.greatest(F.col("n") / NODE_SETS, F.col("total") / NODE_SHINGLES)).cast("int")
     shared = F.pmod(F.xxhash64("set_key", "node"), F.col("n")) < SHARED_SETS
     own = F.array(F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-    return nodes.withColumn("blocks", blocks).select(
+    return nodes.withColumn("blocks", n_blocks("n", "total", NODE_SETS, NODE_SHINGLES)).select(
         "node", "set_key", F.explode(F.when(shared, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)).alias("block")
     )
 
 
-def open_members(large: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of those large nodes that links have not tied into one part yet."""
-    parts = large.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-    several = parts.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return large.join(several.select("node"), "node")
+def open_parts(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """(node, set_key, root, rest, main, is_main) for nodes of several blocks that links have not tied into one part yet.
 
-
-def branch(members: DataFrame, sets: DataFrame, depth: int) -> DataFrame:
-    """``members`` of nodes in the children that their next tokens pick."""
-    next_token = F.element_at("tokens", (F.col("tree") + depth) % TREES + 1)
-    return members.select("node", "set_key", "tree").join(sets, "set_key").select(
-        "set_key", "n_shingles", "tree", F.xxhash64("node", next_token).alias("node")
+    ``root`` names the part of a set. The largest part of a node lies in
+    ``main`` blocks, all others in ``rest`` blocks.
+    """
+    large = nodes.where(F.col("n") > NODE_SETS).select("node", "set_key", "n_shingles", "n", "total")
+    parts = large.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    sizes = parts.groupBy("node", "n", "total", "root").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    largest = (
+        sizes.groupBy("node", "n", "total")
+        .agg(F.max(F.struct("sets", "shingles", "root")).alias("top"))
+        .where(F.col("top.sets") < F.col("n"))
+        .select("node", "top.*", (F.col("n") - F.col("top.sets")).alias("n"), (F.col("total") - F.col("top.shingles")).alias("total"))
+        .select(
+            "node",
+            F.col("root").alias("largest"),
+            n_blocks("n", "total", SIDE_SETS, SIDE_SHINGLES).alias("rest"),
+            n_blocks("sets", "shingles", SIDE_SETS, SIDE_SHINGLES).alias("main"),
+        )
+    )
+    joined = parts.select("node", "set_key", "root").join(largest, "node")
+    return joined.select("node", "set_key", "root", "rest", "main", (F.col("root") == F.col("largest")).alias("is_main"))
+
+
+def block_pairs(parts: DataFrame) -> DataFrame:
+    """(node, one, two, set_key, root, source): the sets of every two blocks, but for two of the largest part."""
+    key = F.xxhash64("set_key", F.lit(1))
+    own = F.when(F.col("is_main"), F.col("rest") + F.pmod(key, F.col("main"))).otherwise(F.pmod(key, F.col("rest"))).cast("int")
+    last = F.when(F.col("is_main"), F.col("rest")).otherwise(F.col("rest") + F.col("main")) - 1
+    each = parts.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), last))).where("own <> with")
+    return each.select(
+        "node", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two"), "set_key", "root", (F.col("own") < F.col("with")).alias("source")
     )
 
 
@@ -174,14 +225,19 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
             [pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])), pa.array(sets, pa.binary())], names=["set_key", "shingles"]
         )
 
+    def all_shingles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        sets = block["shingles"].to_pylist()
+        return np.frombuffer(b"".join(sets), U64), np.concatenate([[0], np.cumsum([len(x) // 8 for x in sets])])
+
     def compare(block: pa.Table) -> pa.Table:
         keys = block["set_key"].to_numpy()
-        column = block["shingles"].combine_chunks()
-        sizes = np.array([len(x) // 8 for x in column.to_pylist()])
-        hashes = np.frombuffer(b"".join(column.to_pylist()), U64)
-        root = links(keys, hashes, np.concatenate([[0], np.cumsum(sizes)]), percent)
+        root = links(keys, *all_shingles(block), percent)
         return pa.table({"a": keys, "b": root}).filter(pa.array(keys != root))
 
+    def compare_parts(block: pa.Table) -> pa.Table:
+        found = part_links(block["root"].to_numpy(), block["source"].to_numpy(), *all_shingles(block), percent)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
     folder = new_run_dir(docs.sparkSession, "near-duplicates")
     table = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = write_snapshot(table.select("id", sketch("text").alias("s")).select("id", "s.*"), f"{folder}/sketches")
@@ -194,26 +250,18 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
     members = sets.select("set_key", "n_shingles", F.posexplode("tokens").alias("tree", "token")).select(
         "set_key", "n_shingles", "tree", F.xxhash64("tree", "token").alias("node")
     )
-    nodes = write_snapshot(shared_nodes(members), f"{folder}/nodes-1")
+    nodes = write_snapshot(shared_nodes(members), f"{folder}/nodes")
     wanted = nodes.select("set_key").distinct().join(sets.select("set_key", "first_id"), "set_key")
     texts = table.join(wanted.select(F.col("first_id").alias("id"), F.col("set_key").alias("wanted")), "id")
     full = write_snapshot(texts.select("wanted", full_set("text").alias("s")).where("wanted = s.set_key").select("s.*"), f"{folder}/full")
 
-    def linked(nodes: DataFrame) -> DataFrame:
-        return blocks_of(nodes).join(full, "set_key").groupBy("node", "block").applyInArrow(compare, "a long, b long")
-
-    edges = write_snapshot(linked(nodes), f"{folder}/edges-1")
+    edges = blocks_of(nodes).join(full, "set_key").groupBy("node", "block").applyInArrow(compare, "a long, b long")
     roots = write_snapshot(connected(edges, f"{folder}/first"), f"{folder}/roots-1").withColumnRenamed("node", "set_key")
-    large = open_members(nodes.where(F.col("n") > NODE_SETS), roots)
-    deeper = None
-    for depth in range(1, TREES):
-        if large.isEmpty():
-            break
-        nodes = write_snapshot(shared_nodes(branch(large, sets, depth)), f"{folder}/nodes-{depth + 1}")
-        large = nodes.where(F.col("n") > NODE_SETS)
-        deeper = nodes if deeper is None else deeper.unionByName(nodes)
-    if deeper is not None:
-        roots = write_snapshot(connected(edges.union(linked(deeper)), f"{folder}/second"), f"{folder}/roots-2").withColumnRenamed("node", "set_key")
+    parts = write_snapshot(open_parts(nodes, roots), f"{folder}/parts")
+    if not parts.isEmpty():
+        more = block_pairs(parts).join(full, "set_key").groupBy("node", "one", "two").applyInArrow(compare_parts, "a long, b long")
+        edges = roots.select(F.col("set_key").alias("a"), F.col("root").alias("b")).union(more)
+        roots = write_snapshot(connected(edges, f"{folder}/second"), f"{folder}/roots-2").withColumnRenamed("node", "set_key")
     firsts = roots.join(sets.select("set_key", "first_id"), "set_key")
     lowest = firsts.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = (
