@@ -171,7 +171,7 @@ def open_parts(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     ``root`` names the part of a set. The largest part of a node lies in
     ``main`` blocks, all others in ``rest`` blocks.
     """
-    large = nodes.where(F.col("n") > NODE_SETS).select("node", "set_key", "n_shingles", "n", "total")
+    large = nodes.where(n_blocks("n", "total", NODE_SETS, NODE_SHINGLES) > 1).select("node", "set_key", "n_shingles", "n", "total")
     parts = large.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     sizes = parts.groupBy("node", "n", "total", "root").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
     largest = (

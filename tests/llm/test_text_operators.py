@@ -230,7 +230,7 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-@pytest.mark.parametrize("limits", [{"NODE_SETS": 20, "SIDE_SETS": 30}])
+@pytest.mark.parametrize("limits", [{"NODE_SETS": 20, "SIDE_SETS": 30}, {"NODE_SHINGLES": 3000, "SIDE_SHINGLES": 4000}])
 def test_near_duplicates_in_a_template_crowd(spark, monkeypatch, limits):
     import rollcall.llm.near_duplicates as module
 
