@@ -7,7 +7,10 @@ hashed and joined over all documents. The first occurrence (by id, then place)
 stays, and every sentence inside any later one is removed. Short sentences that
 are merely common never form a span of their own.
 
-Case and punctuation do not matter. Null texts stay null and empty ones empty.
+Scripts without spaces have no words to count, so their characters count as parts
+of a word. Thai and Lao have no full stops either; there a space ends a sentence.
+
+Case and punctuation between words do not matter. Null texts stay null and empty ones empty.
 Identical rows count as one document, so they lose the same sentences.
 """
 
@@ -25,12 +28,59 @@ from rollcall.sources.sinks import new_run_dir, write_snapshot
 SPAN_WORDS = 25
 WORD_BYTES = word_table((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 ENDS = np.isin(np.arange(256), list(b".!?\n"))
+# Full stops, question and exclamation marks of other scripts.
+OTHER_ENDS = "。！？．｡؟۔।॥።፧។။։།"
+_END_CODES = np.array([int.from_bytes(c.encode().ljust(3, b"\0"), "big") for c in OTHER_ENDS])
+
+# Quarters of a word by the first two bytes of a character: two Chinese or Japanese characters count as a word, or four
+# of Thai, Lao, Tibetan, Burmese and Khmer.
+WORD = 4
+QUARTERS = np.zeros(1 << 16, np.uint8)
+for _low, _high, _quarters in (
+    (0xE381, 0xE383, 2),
+    (0xE390, 0xE9BF, 2),
+    (0xEFA4, 0xEFAB, 2),
+    (0xF0A0, 0xF0B3, 2),
+    (0xE0B8, 0xE0BF, 1),
+    (0xE180, 0xE182, 1),
+    (0xE19E, 0xE19F, 1),
+):
+    QUARTERS[_low : _high + 1] = _quarters
+THAI_LAO = (0xE0B8, 0xE0BB)
 
 SPANS = "array<struct<span:long,start:int,end:int>>"
 
 
+def plain_ends(data: np.ndarray) -> np.ndarray:
+    """``data`` with ASCII full stops in place of every byte of ``OTHER_ENDS``."""
+    at = np.flatnonzero(data >= 0xD6)  # no mark begins with a lower byte
+    if not len(at):
+        return data
+    padded = np.concatenate([data, np.zeros(2, np.uint8)]).astype(np.int64)
+    two = (padded[at] << 16) | (padded[at + 1] << 8)
+    short = padded[at] < 0xE0
+    marks = np.isin(np.where(short, two, two | padded[at + 2]), _END_CODES)
+    out = data.copy()
+    for k in (0, 1):
+        out[at[marks] + k] = ord(".")
+    out[at[marks & ~short] + 2] = ord(".")
+    return out
+
+
+def word_sizes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Quarters that each word counts, a whole word at least, and whether it ends in Thai or Lao."""
+    if data.max() < 0xE0:
+        return np.full(len(start), WORD), np.zeros(len(start), bool)
+    pairs = np.zeros(len(data), np.int64)
+    pairs[:-1] = (data[:-1].astype(np.int64) << 8) | data[1:]
+    sums = np.concatenate([[0], np.cumsum(QUARTERS[pairs], dtype=np.int64)])
+    last = pairs[np.maximum(end - 3, 0)]
+    return np.maximum(sums[end] - sums[start], WORD), (end - start >= 3) & (last >= THAI_LAO[0]) & (last <= THAI_LAO[1])
+
+
 def sentence_spans(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     """(row, hash, start, end) of every span; places are bytes of the row."""
+    data = plain_ends(data)
     lower = LOWER[data]
     start, end, first = words(lower, offsets, WORD_BYTES)
     n = len(start)
@@ -40,11 +90,13 @@ def sentence_spans(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[n
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     stops = np.concatenate([[0], np.cumsum(ENDS[data])])
     opens = np.ones(n + 1, bool)
-    opens[1:n] = (stops[start[1:]] > stops[end[:-1]]) | (row[1:] != row[:-1])
+    size, thai_lao = word_sizes(data, start, end)
+    opens[1:n] = (stops[start[1:]] > stops[end[:-1]]) | (row[1:] != row[:-1]) | thai_lao[:-1]
     sentence = np.flatnonzero(opens)  # first word of each sentence, and the end
-    last = np.searchsorted(sentence, sentence[:-1] + least)
+    before = np.concatenate([[0], np.cumsum(size)])[sentence]
+    last = np.searchsorted(before, before[:-1] + least * WORD)
     onwards = last < len(sentence)
-    top = np.searchsorted(sentence, sentence[1:] - least, "right") - 1
+    top = np.searchsorted(before, before[1:] - least * WORD, "right") - 1
     up_to = top >= 0
     begin = np.concatenate([sentence[:-1][onwards], sentence[top[up_to]]])
     after = np.concatenate([sentence[last[onwards]], sentence[1:][up_to]])

@@ -195,6 +195,26 @@ def test_repeated_sentences_keep_the_first(spark):
     assert got == {0: (False, texts[0]), 1: (True, "Other words follow now and go on."), 2: (False, texts[2]), 3: (False, None), 4: (False, ""), 5: (True, "")}
 
 
+def test_repeated_sentences_of_other_scripts(spark):
+    # Made-up sentences of random letters, between others that do not recur.
+    rng = random.Random(13)
+
+    def sentences(low, high, stop, count=3):
+        return "".join("".join(chr(rng.randint(low, high)) for _ in range(40)) + stop for _ in range(count))
+
+    texts, expected = [None, ""], {0: None, 1: ""}
+    for low, high, stop in ((0x4E00, 0x9FFF, "。"), (0x3042, 0x3093, "！"), (0x0E01, 0x0E2E, " "), (0x1780, 0x17A2, "។"), (0x1000, 0x1020, "။")):
+        passage = sentences(low, high, stop)
+        before, after, other = (sentences(low, high, stop, 1) for _ in range(3))
+        expected |= {len(texts): other + passage, len(texts) + 1: before + after}
+        texts += [other + passage, before + passage + after]
+    short = "好的。" + sentences(0x4E00, 0x9FFF, "。", 1)
+    expected |= {len(texts): short, len(texts) + 1: "好的。"}
+    texts += [short, "好的。"]  # too short to go
+    got = {r.doc_id: r.text for r in remove_repeated_sentences(table(spark, texts), "doc_id", "text").collect()}
+    assert got == expected
+
+
 def groups_by_hand(texts, width, percent):
     sets = []
     for text in texts:
