@@ -250,22 +250,21 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-@pytest.mark.parametrize("limits", [{"NODE_SETS": 20, "SIDE_SETS": 30}, {"NODE_SHINGLES": 3000, "SIDE_SHINGLES": 4000}])
+@pytest.mark.parametrize("limits", [{"NODE_SETS": 2, "SIDE_SETS": 100}, {"NODE_SHINGLES": 700, "SIDE_SHINGLES": 30000}])
 def test_near_duplicates_in_a_template_crowd(spark, monkeypatch, limits):
     import rollcall.llm.near_duplicates as module
 
-    for name, value in limits.items():  # few pages are a large node then, by their number or their length
+    for name, value in {"SHARED_SETS": 1, **limits}.items():  # few pages are a large node then, by their number or their length
         monkeypatch.setattr(module, name, value)
-    rng = random.Random(12)
-    template, texts = [f"t{k}" for k in range(160)], []
-    for page in range(120):
-        own = [f"p{page}w{k}" for k in range(40)]
+    template, texts = [f"t{k}" for k in range(300)], []
+    for page in range(240):
+        own = [f"p{page}w{k}" for k in range(20)]
         texts.append(" ".join(template + own))
         if page % 2:  # a near copy that only this page is close to
-            texts.append(" ".join(template + own[: rng.randint(15, 35)] + [f"c{page}w{k}" for k in range(5)]))
-    expected = groups_by_hand(texts, 3, 85)
-    assert 40 < len(texts) - len({root for _, root in expected.values()}) < 70
-    got = near_duplicates(table(spark, texts), "doc_id", "text", 3, 85).collect()
+            texts.append(" ".join(template + own[:-2] + ["c1", f"c{page}"]))
+    expected = groups_by_hand(texts, 3, 95)
+    assert len({root for _, root in expected.values()}) == 240
+    got = near_duplicates(table(spark, texts), "doc_id", "text", 3, 95).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
 
 
