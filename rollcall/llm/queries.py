@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.bpe import Tokenizer, decode_tokens, encode_text
 from rollcall.llm.decontaminate import benchmark_blocks, covered_words, find_passages
+from rollcall.llm.exact_duplicates import exact_duplicates
 from rollcall.llm.language import identify_language, train_language_model
+from rollcall.llm.letters import lower_ascii
+from rollcall.llm.lexical_search import search_documents
 from rollcall.llm.licenses import find_licenses, known_licenses
+from rollcall.llm.merkle import fold, merkle_manifest, record_digest
 from rollcall.llm.near_duplicates import near_duplicates
 from rollcall.llm.neighbours import nearest_neighbours
 from rollcall.llm.repeated_bytes import remove_repeats
@@ -116,3 +120,31 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the shard that it goes to."""
     return assign_shards(read(spark, data_dir, "documents"), "doc_id", "text")
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its place in a signed manifest, and whether a received copy still matches it.
+
+    To show that the check works, the received copies of a fixed fifth of the documents, by id, have their text in lower case.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    other = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    received = F.when(changed, record_digest(*other, lower_ascii(F.col("text"))))
+    rows = merkle_manifest(read(spark, data_dir, "documents"), "doc_id", "source", record_digest(*other, F.col("text")), received)
+    beside = F.array_join(F.transform("steps", lambda s: F.concat(s["left"], s["right"])), "")
+    folded = rows.withColumn("folded_root", fold(F.coalesce("extra", "leaf"), F.col("steps")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def passages_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their terms."""
+    found = search_documents(read(spark, data_dir, "documents"), "doc_id", "text", read(spark, data_dir, "benchmark"), "item_id", "text")
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the group of equal texts that it belongs to, and the one that stays."""
+    rows = exact_duplicates(read(spark, data_dir, "documents"), "doc_id", "text")
+    return rows.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
