@@ -199,6 +199,20 @@ def screen_attempts(attempts: DataFrame, activities: DataFrame, memberships: Dat
     ).withColumn("passed", F.col("verdict").isNull())
 
 
+def open_and_proven(attempts: DataFrame, activities: DataFrame, act: DataFrame | None = None) -> DataFrame:
+    """Attempts made while their activity was open and with a valid proof, copies included.
+
+    Columns: those of the attempt, of the activity side (``a_``), and ``occurrence``.
+    """
+    act = act if act is not None else activity_side(activities)
+    return (
+        attempts.select(*ATTEMPT_COLS)
+        .join(act, "checkin_id", "inner")
+        .filter(is_open_at(F.col("ts"), prefix="a_") & proof_ok())
+        .withColumn("occurrence", occurrence_of(F.col("ts"), prefix="a_"))
+    )
+
+
 def first_passers(attempts: DataFrame, activities: DataFrame, memberships: DataFrame,
                   order: Column | None = None, act: DataFrame | None = None) -> DataFrame:
     """Per slot, the order key of its first attempt that passes rungs 1-4.
@@ -209,16 +223,9 @@ def first_passers(attempts: DataFrame, activities: DataFrame, memberships: DataF
     (struct of checkin_id, user_id, occurrence), ``first``.
     """
     order = order if order is not None else order_key("ts", "attempt_id")
-    act = act if act is not None else activity_side(activities)
     members = memberships.select(F.col("list_id").alias("a_list_id"), "user_id").dropDuplicates()
-    cand = (
-        attempts.select(*ATTEMPT_COLS)
-        .join(act, "checkin_id", "inner")
-        .filter(is_open_at(F.col("ts"), prefix="a_") & proof_ok())
-        .join(members, ["a_list_id", "user_id"], "left_semi")
-    )
-    slot = F.struct(F.col("checkin_id"), F.col("user_id"), occurrence_of(F.col("ts"), prefix="a_").alias("occurrence"))
-    return cand.groupBy(slot.alias("_slot")).agg(F.min(order).alias("first"))
+    cand = open_and_proven(attempts, activities, act).join(members, ["a_list_id", "user_id"], "left_semi")
+    return cand.groupBy(F.struct(*SLOT).alias("_slot")).agg(F.min(order).alias("first"))
 
 
 def judge_attempts(attempts: DataFrame, activities: DataFrame, memberships: DataFrame) -> DataFrame:

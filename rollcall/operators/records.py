@@ -76,12 +76,11 @@ def accepted_as_of(attempts: DataFrame, activities: DataFrame, memberships: Data
     )
 
 
-def apply_attendance(attempts: DataFrame, activities: DataFrame, memberships: DataFrame, as_of: Column) -> DataFrame:
-    """Every member record of every activity as of ``as_of``, derived from accepted attempts."""
-    acc = accepted_as_of(attempts, activities, memberships, as_of).withColumn("hit", F.lit(True))
+def member_records(activities: DataFrame, memberships: DataFrame, checked: DataFrame) -> DataFrame:
+    """A record for every activity and member; checked for those in ``checked`` (checkin_id, user_id, check_time)."""
     return (
         activity_members(activities, memberships)
-        .join(acc, ["checkin_id", "user_id"], "left")
+        .join(checked.withColumn("hit", F.lit(True)), ["checkin_id", "user_id"], "left")
         .select(
             "checkin_id",
             "list_id",
@@ -92,6 +91,11 @@ def apply_attendance(attempts: DataFrame, activities: DataFrame, memberships: Da
     )
 
 
+def apply_attendance(attempts: DataFrame, activities: DataFrame, memberships: DataFrame, as_of: Column) -> DataFrame:
+    """Every member record of every activity as of ``as_of``, derived from accepted attempts."""
+    return member_records(activities, memberships, accepted_as_of(attempts, activities, memberships, as_of))
+
+
 def headcount_as_of(attempts: DataFrame, activities: DataFrame, memberships: DataFrame, as_of: Column) -> DataFrame:
     """Per activity: roster members, members checked in to the current occurrence, and the rest.
 

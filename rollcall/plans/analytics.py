@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.schedule import ts_lit
-from rollcall.operators import admission, analytics
+from rollcall.operators import admission, analytics, clashes
 from rollcall.plans.checkins import DEFAULT_AS_OF, POSITION_CHECKS_SQL, verdicts_sql
 from rollcall.sources.sinks import shared_root
 from rollcall.sources.tables import Tables
@@ -80,6 +80,12 @@ def method_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.method_funnel_weekly(_verdicts(Tables(spark, data_dir)))
 
 
+def schedule_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of one-off activities that overlap in time and share members, and how many attended both."""
+    t = Tables(spark, data_dir)
+    return clashes.schedule_clashes(t.attempts, t.activities, t.memberships)
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL (exact queries only).
 # ---------------------------------------------------------------------------
@@ -219,3 +225,21 @@ SELECT CAST(date_trunc('week', ts) AS DATE) AS week_start, way_id, CAST(count(*)
 FROM verdicts GROUP BY 1, 2
 """
 )
+
+SCHEDULE_CLASHES_SQL = (
+    "WITH"
+    + verdicts_sql()
+    + """,
+o AS (SELECT checkin_id, list_id, start_time AS s, start_time + to_minutes(duration_minutes) AS e FROM activities
+      WHERE type_id = 1 AND start_time IS NOT NULL AND duration_minutes >= 0),
+m AS (SELECT DISTINCT list_id, user_id FROM memberships),
+acc AS (SELECT DISTINCT checkin_id, user_id FROM verdicts WHERE verdict = 'accepted')
+SELECT a.checkin_id AS checkin_a, b.checkin_id AS checkin_b, greatest(a.s, b.s) AS overlap_start,
+       least(a.e, b.e) AS overlap_end, count(*) AS members, count(x.user_id + y.user_id) AS attended_both
+FROM o a JOIN o b ON a.checkin_id < b.checkin_id AND a.s <= b.e AND b.s <= a.e
+JOIN m ma ON ma.list_id = a.list_id JOIN m mb ON mb.list_id = b.list_id AND mb.user_id = ma.user_id
+LEFT JOIN acc x ON x.checkin_id = a.checkin_id AND x.user_id = ma.user_id
+LEFT JOIN acc y ON y.checkin_id = b.checkin_id AND y.user_id = ma.user_id
+GROUP BY ALL
+"""
+)

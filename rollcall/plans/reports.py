@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.schedule import ts_lit
+from rollcall.operators import attendance_calendar as calendar
 from rollcall.operators import reports
-from rollcall.plans.checkins import DEFAULT_AS_OF, OPEN_AT_FRAGMENT
+from rollcall.plans.checkins import DEFAULT_AS_OF, OPEN_AT_FRAGMENT, verdicts_sql
 from rollcall.sources.tables import Tables
 
 
@@ -115,6 +116,23 @@ def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lookup_users(t.users, user_references(t))
 
 
+def roll_call(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, checkin_id: int | None = None,
+              user_id: int | None = None, list_id: int | None = None) -> DataFrame:
+    """Per past occurrence and member: who was due and who came, for all or for one activity, user or roster."""
+    t = Tables(spark, data_dir)
+    wanted = {"checkin_id": checkin_id, "user_id": user_id, "list_id": list_id}
+
+    def only(df: DataFrame) -> DataFrame:
+        """The rows of the ids asked for, by those id columns that ``df`` has."""
+        for name, value in wanted.items():
+            if value is not None and name in df.columns:
+                df = df.filter(F.col(name) == value)
+        return df
+
+    tables = (only(df) for df in (t.attempts, t.activities, t.memberships, t.users))
+    return calendar.roll_call(*tables, ts_lit(as_of))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL, at the default parameters.
 # ---------------------------------------------------------------------------
@@ -275,3 +293,23 @@ WITH refs AS (
 SELECT p.user_id, u.username, u.email, u.user_id IS NOT NULL AS found, CAST(p.n AS BIGINT) AS references, p.sources
 FROM per p LEFT JOIN users u ON u.user_id = p.user_id
 """
+
+ROLL_CALL_SQL = (
+    "WITH"
+    + verdicts_sql("ts < TIMESTAMP '2026-01-15 10:30:00'")
+    + """,
+days AS (
+  SELECT checkin_id, list_id, CAST(start_time AS DATE) AS occurrence FROM activities
+  WHERE type_id = 1 AND start_time + to_minutes(duration_minutes) < TIMESTAMP '2026-01-15 10:30:00'
+  UNION ALL
+  SELECT checkin_id, list_id,
+         CAST(unnest(generate_series(CAST(start_date AS TIMESTAMP),
+                                     CAST(least(end_date, DATE '2026-01-14') AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+  FROM activities WHERE type_id = 2 AND start_date IS NOT NULL AND end_date IS NOT NULL)
+SELECT d.checkin_id, d.occurrence, m.user_id, d.list_id, u.username, v.ts IS NOT NULL AS present, v.ts AS check_time
+FROM days d JOIN (SELECT DISTINCT list_id, user_id FROM memberships) m ON m.list_id = d.list_id
+LEFT JOIN users u ON u.user_id = m.user_id
+LEFT JOIN verdicts v ON v.checkin_id = d.checkin_id AND v.user_id = m.user_id AND v.occurrence = d.occurrence
+  AND v.verdict = 'accepted'
+"""
+)

@@ -42,6 +42,12 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def with_frames(self, **frames: DataFrame) -> Tables:
+        """The same tables, but with ``frames`` in place of those of their names."""
+        other = Tables(self.spark, self.data_dir)
+        other.__dict__.update({**self.__dict__, **frames})
+        return other
+
     @cached_property
     def users(self) -> DataFrame:
         return self.read("users")
