@@ -95,8 +95,63 @@ def attendance_counts(activities: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _own_type(value: Column, type_id: int) -> Column:
-    return F.when(F.col("type_id") == type_id, value)
+def schedule_fields() -> list[Column]:
+    """The schedule of an activity, by the fields of its own type only; the others are null."""
+    own = {ONE_OFF: ("start_time", "duration_minutes"), RECURRING: ("start_date", "end_date", "daily_deadline_s")}
+    return [F.when(F.col("type_id") == t, F.col(c)).alias(c) for t, columns in own.items() for c in columns]
+
+
+def member_lists(activities, memberships, records, users) -> DataFrame:
+    """(checkin_id, user_id, checked) for every activity and known member of its roster."""
+    act = broadcast_if_small(activities.select("checkin_id", "list_id"))
+    checked = checked_pairs(records).withColumn("checked", F.lit(True))
+    return (
+        known_members(memberships, users)
+        .join(act, "list_id")
+        .join(checked, ["checkin_id", "user_id"], "left")
+        .select("checkin_id", "user_id", F.coalesce("checked", F.lit(False)).alias("checked"))
+    )
+
+
+def activity_pages(activities, records, users, ranked: DataFrame, size: int, page: int | None = None) -> DataFrame:
+    """The activity document, cut into pages of ``size`` members of each list.
+
+    ``ranked`` is :func:`member_lists` with the ``rank`` of each member in their list. Without ``page``, each
+    activity has all pages of its longer list, and at least the first.
+    """
+    number = (F.floor((F.col("rank") - 1) / size) + 1).cast("int")
+    shown = ranked if page is None else ranked.filter(F.col("rank").between((page - 1) * size + 1, page * size))
+    names = users.select("user_id", F.col("username").alias("user_name"))
+
+    def members(checked: bool) -> Column:
+        chosen = F.collect_list(F.when(F.col("checked") == checked, F.struct("rank", "user_id", "user_name")))
+        return F.transform(F.array_sort(chosen), lambda m: F.struct(m["user_id"], m["user_name"]))
+
+    pages = (
+        shown.join(names, "user_id")
+        .groupBy("checkin_id", number.alias("page"))
+        .agg(members(True).alias("checked_members"), members(False).alias("un_checked_members"))
+    )
+    empty = F.array().cast("array<struct<user_id:bigint,user_name:string>>")
+    return (
+        activities.join(attendance_counts(activities, records), "checkin_id")
+        .join(pages, "checkin_id", "left")
+        .select(
+            "checkin_id",
+            F.coalesce("page", F.lit(page or 1)).alias("page"),
+            "type_id",
+            "way_id",
+            "title",
+            "content",
+            "create_time",
+            "update_time",
+            *schedule_fields(),
+            "checked_count",
+            F.col("unchecked_count").alias("un_checked_count"),
+            F.coalesce("checked_members", empty).alias("checked_members"),
+            F.coalesce("un_checked_members", empty).alias("un_checked_members"),
+        )
+    )
 
 
 def activity_cards(activities, users, activity_types, methods, rosters) -> DataFrame:
@@ -124,11 +179,7 @@ def activity_cards(activities, users, activity_types, methods, rosters) -> DataF
             "list_name",
             "create_time",
             "update_time",
-            _own_type(F.col("start_time"), ONE_OFF).alias("start_time"),
-            _own_type(F.col("duration_minutes"), ONE_OFF).alias("duration_minutes"),
-            _own_type(F.col("start_date"), RECURRING).alias("start_date"),
-            _own_type(F.col("end_date"), RECURRING).alias("end_date"),
-            _own_type(F.col("daily_deadline_s"), RECURRING).alias("daily_deadline_s"),
+            *schedule_fields(),
         )
     )
 

@@ -7,13 +7,18 @@ read back from it; inputs are never rewritten.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.functions.schedule import ts_lit
-from rollcall.operators import audit, maintenance
+from rollcall.operators import audit, loading, maintenance
+from rollcall.operators.audit import KEYS, key_text
 from rollcall.plans.checkins import DEFAULT_AS_OF, OPEN_AT_FRAGMENT
+from rollcall.schemas import TEXT_LIMITS
 from rollcall.sources.sinks import new_run_dir, write_snapshot
-from rollcall.sources.tables import Tables
+from rollcall.sources.tables import Tables, table_path
 
 DEFAULT_PURGE_AS_OF = "2026-01-20 00:05:00"
 
@@ -63,6 +68,29 @@ def integrity_audit_run(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_snapshot(audit.audit(frames), f"{run}/violations")
 
 
+def constraint_load_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load six tables under the constraints of the schema; one row per row left out, with the first test it failed.
+
+    The clean tables are under ``tables/<table>.parquet`` in the run folder, which can be read like any data
+    folder, and the rows left out under ``quarantine``, with all their columns.
+    """
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "constraint_load_run", out_dir)
+    kept, report = {}, []
+    for name, screen in loading.SCREENS.items():
+        table = t.read(name)
+        # Kept in memory, or on disk, so that the table is screened once for both outputs.
+        screened = screen(table, kept).select(*table.columns, loading.REASON).persist()
+        try:
+            clean = screened.filter(F.col(loading.REASON).isNull()).drop(loading.REASON)
+            kept[name] = write_snapshot(clean, table_path(f"{run}/tables", name))
+            left_out = write_snapshot(screened.filter(F.col(loading.REASON).isNotNull()), f"{run}/quarantine/{name}")
+        finally:
+            screened.unpersist()
+        report.append(left_out.select(F.lit(name).alias("table_name"), key_text(KEYS[name]).alias("key_text"), loading.REASON))
+    return reduce(DataFrame.unionByName, report)
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL.
 # ---------------------------------------------------------------------------
@@ -163,3 +191,37 @@ WITH v AS (
 )
 SELECT table_name, rule, key_text, CAST(rows AS BIGINT) AS rows FROM v
 """
+
+_TOO_LONG = {
+    table: " OR ".join(f"COALESCE(length({c}) > {n}, FALSE)" for (t, c), n in TEXT_LIMITS.items() if t == table)
+    for table in ("users", "rosters", "activities")
+}
+
+CONSTRAINT_LOAD_RUN_SQL = f"""
+WITH u AS (SELECT *, {_TOO_LONG['users']} AS long FROM users),
+u2 AS (SELECT *, CASE WHEN long THEN 'too_long'
+                      WHEN user_id > min(user_id) OVER (PARTITION BY lower(username), long) THEN 'duplicate_name' END AS reason
+       FROM u),
+l AS (SELECT *, CASE WHEN {_TOO_LONG['rosters']} THEN 'too_long' END AS reason FROM rosters),
+m AS (SELECT *, CASE WHEN list_id NOT IN (SELECT list_id FROM l WHERE reason IS NULL) THEN 'orphan_roster'
+                     WHEN user_id NOT IN (SELECT user_id FROM u2 WHERE reason IS NULL) THEN 'orphan_user' END AS reason
+      FROM (SELECT DISTINCT * FROM memberships)),
+c AS (SELECT *, CASE WHEN {_TOO_LONG['activities']} THEN 'too_long'
+                     WHEN list_id NOT IN (SELECT list_id FROM l WHERE reason IS NULL) THEN 'orphan_roster'
+                     WHEN checkin_id IN (SELECT checkin_id FROM ({VALIDATE_ACTIVITIES_SQL})) THEN 'invalid' END AS reason
+      FROM activities),
+r AS (SELECT *, CASE WHEN checkin_id NOT IN (SELECT checkin_id FROM c WHERE reason IS NULL) THEN 'orphan_activity'
+                     WHEN NOT EXISTS (SELECT 1 FROM m WHERE m.reason IS NULL AND m.list_id = records.list_id
+                                      AND m.user_id = records.user_id) THEN 'orphan_membership' END AS reason
+      FROM records),
+s AS (SELECT *, CASE WHEN checkin_id NOT IN (SELECT checkin_id FROM c WHERE reason IS NULL) THEN 'orphan_activity' END
+                AS reason FROM period_stats)
+SELECT * FROM (
+  SELECT 'users' AS table_name, CAST(user_id AS VARCHAR) AS key_text, reason FROM u2
+  UNION ALL SELECT 'rosters', CAST(list_id AS VARCHAR), reason FROM l
+  UNION ALL SELECT 'memberships', concat_ws('|', list_id, user_id), reason FROM m
+  UNION ALL SELECT 'activities', CAST(checkin_id AS VARCHAR), reason FROM c
+  UNION ALL SELECT 'records', concat_ws('|', checkin_id, user_id), reason FROM r
+  UNION ALL SELECT 'period_stats', concat_ws('|', checkin_id, user_id, period_type, period_start), reason FROM s
+) WHERE reason IS NOT NULL
+"""

@@ -11,10 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.paging import check_page
+from rollcall.functions.ranking import rank_rows
 from rollcall.functions.schedule import ts_lit
 from rollcall.operators import attendance_calendar as calendar
 from rollcall.operators import reports
 from rollcall.plans.checkins import DEFAULT_AS_OF, OPEN_AT_FRAGMENT, verdicts_sql
+from rollcall.sources.sinks import new_run_dir, write_snapshot
 from rollcall.sources.tables import Tables
 
 
@@ -116,6 +119,21 @@ def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lookup_users(t.users, user_references(t))
 
 
+def activity_detail_page(spark: SparkSession, data_dir: str, page: int | None = None, size: int = 10,
+                         out_dir: str | None = None) -> DataFrame:
+    """The activity document for every page of its member lists, or for one page number.
+
+    Members are ranked across tasks, so neither a deep page nor a campus-wide roster needs one task for a list.
+    The member lists and their ranks are written to the run folder.
+    """
+    check_page(1 if page is None else page, size)
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "activity_detail_page", out_dir)
+    lists = write_snapshot(reports.member_lists(t.activities, t.memberships, t.records, t.users), f"{run}/members")
+    ranked = rank_rows(lists, ["checkin_id", "checked"], [F.col("user_id")], f"{run}/ranked")
+    return reports.activity_pages(t.activities, t.records, t.users, ranked, size, page)
+
+
 def roll_call(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, checkin_id: int | None = None,
               user_id: int | None = None, list_id: int | None = None) -> DataFrame:
     """Per past occurrence and member: who was due and who came, for all or for one activity, user or roster."""
@@ -313,3 +331,23 @@ LEFT JOIN verdicts v ON v.checkin_id = d.checkin_id AND v.user_id = m.user_id AN
   AND v.verdict = 'accepted'
 """
 )
+
+ACTIVITY_DETAIL_PAGE_SQL = f"""
+WITH m AS (
+  SELECT c.checkin_id, u.user_id, u.username AS user_name,
+         EXISTS (SELECT 1 FROM records r WHERE r.checkin_id = c.checkin_id AND r.user_id = u.user_id AND r.is_checked = 1) AS checked
+  FROM activities c JOIN (SELECT DISTINCT list_id, user_id FROM memberships) l ON l.list_id = c.list_id
+  JOIN users u ON u.user_id = l.user_id),
+k AS (SELECT *, CAST(ceil(row_number() OVER (PARTITION BY checkin_id, checked ORDER BY user_id) / 10.0) AS INTEGER) AS page FROM m),
+p AS (SELECT checkin_id, page,
+             COALESCE(list((user_id, user_name) ORDER BY user_id) FILTER (WHERE checked), []) AS present,
+             COALESCE(list((user_id, user_name) ORDER BY user_id) FILTER (WHERE NOT checked), []) AS absent
+      FROM k GROUP BY ALL)
+SELECT c.checkin_id, COALESCE(p.page, 1) AS page, c.type_id, c.way_id, c.title, c.content, c.create_time, c.update_time,
+       CASE WHEN type_id = 1 THEN start_time END AS start_time, CASE WHEN type_id = 1 THEN duration_minutes END AS duration_minutes,
+       CASE WHEN type_id = 2 THEN start_date END AS start_date, CASE WHEN type_id = 2 THEN end_date END AS end_date,
+       CASE WHEN type_id = 2 THEN daily_deadline_s END AS daily_deadline_s,
+       n.checked_count, n.unchecked_count AS un_checked_count,
+       COALESCE(p.present, []) AS checked_members, COALESCE(p.absent, []) AS un_checked_members
+FROM activities c JOIN ({ATTENDANCE_COUNTS_SQL}) n ON n.checkin_id = c.checkin_id LEFT JOIN p ON p.checkin_id = c.checkin_id
+"""
