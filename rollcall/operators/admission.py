@@ -213,6 +213,13 @@ def open_and_proven(attempts: DataFrame, activities: DataFrame, act: DataFrame |
     )
 
 
+def slot_holders(valid: DataFrame) -> DataFrame:
+    """The attendance log of ``valid`` attempts: the earliest of each slot."""
+    return valid.groupBy(*SLOT).agg(
+        F.min("ts").alias("check_time"), F.min_by("attempt_id", order_key("ts", "attempt_id")).alias("attempt_id")
+    )
+
+
 def first_passers(attempts: DataFrame, activities: DataFrame, memberships: DataFrame,
                   order: Column | None = None, act: DataFrame | None = None) -> DataFrame:
     """Per slot, the order key of its first attempt that passes rungs 1-4.

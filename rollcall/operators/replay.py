@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.joins import broadcast_if_small
 from rollcall.functions.ordering import order_key
 from rollcall.functions.schedule import current_occurrence
-from rollcall.operators.admission import SLOT, open_and_proven
+from rollcall.operators.admission import open_and_proven, slot_holders
 from rollcall.operators.records import member_records
 
 
@@ -45,12 +45,10 @@ def attendance_of_stays(attempts: DataFrame, activities: DataFrame, stays: DataF
     A request comes before attempts of the same second.
     """
     members = stays.withColumnRenamed("list_id", "a_list_id")
-    return (
+    return slot_holders(
         open_and_proven(attempts, activities)
         .join(members, ["a_list_id", "user_id"])
         .filter(F.col("since").isNull() | (F.col("ts") >= F.col("since")))
-        .groupBy(*SLOT)
-        .agg(F.min("ts").alias("check_time"), F.min_by("attempt_id", order_key("ts", "attempt_id")).alias("attempt_id"))
     )
 
 

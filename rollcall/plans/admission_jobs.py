@@ -7,14 +7,18 @@ prune every other day.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.schedule import ts_lit
-from rollcall.operators import admission
+from rollcall.operators import admission, ingest
 from rollcall.plans.checkins import DEFAULT_AS_OF, VERDICT_COLS, verdicts_sql
-from rollcall.sources.sinks import new_run_dir, write_snapshot
+from rollcall.schemas import HOLDERS, INGEST_DAYS
+from rollcall.sources.sinks import cluster_by_partition, new_run_dir, write_snapshot
 from rollcall.sources.tables import Tables
+from rollcall.streaming.common import read_log
 
 DEFAULT_CUTOFF = "2026-01-10 00:00:00"
 
@@ -44,19 +48,76 @@ def late_attempt_reprocess(spark: SparkSession, data_dir: str, cutoff: str = DEF
                            as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Attempts whose verdict changed between the run at ``cutoff`` and the run at ``as_of``.
 
-    Writes the corrected verdicts and attendance of the later run as new
-    snapshots, and returns the changed verdicts.
+    Of the attempts before ``cutoff``, only those of members who tried again since then are looked at. Writes the
+    verdicts of the attempts that landed in between, the new holders of slots (to add to the attendance log), and
+    the changed verdicts, which are returned.
     """
     t = Tables(spark, data_dir)
     run = new_run_dir(spark, "late_attempt_reprocess", out_dir)
-    new = write_admission(judge_received_by(t, as_of), run)
-    old = judge_received_by(t, cutoff).select("attempt_id", F.col("verdict").alias("old_verdict"))
-    changed = (
-        new.join(old, "attempt_id")
-        .filter(F.col("old_verdict") != F.col("verdict"))
-        .select("attempt_id", "checkin_id", "user_id", "old_verdict", F.col("verdict").alias("new_verdict"))
+    received = F.col("received_at")
+    late = t.attempts.filter((received > ts_lit(cutoff)) & (received <= ts_lit(as_of)))
+    # All of them form one batch.
+    screened = ingest.screen_arrivals(late, t.activities, t.memberships).withColumn("arrival_date", F.to_date(ts_lit(as_of)))
+    screened = write_snapshot(screened, f"{run}/screened")
+    passed = screened.filter(F.col("verdict").isNull())
+    # Whoever passed is a member, so their earlier attempts need no look at the roster.
+    earlier = t.attempts.filter(received <= ts_lit(cutoff)).join(
+        passed.select("checkin_id", "user_id").distinct(), ["checkin_id", "user_id"], "left_semi"
+    )
+    held = admission.slot_holders(admission.open_and_proven(earlier, t.activities))
+    holders = write_snapshot(ingest.new_holders(screened, held), f"{run}/attendance", partition_by=["occurrence"])
+    write_snapshot(ingest.final_verdicts(screened, holders).drop("arrival_date"), f"{run}/verdicts")
+    return write_snapshot(ingest.corrections(holders).drop("arrival_date"), f"{run}/changed")
+
+
+def _write_days(df: DataFrame, path: str) -> DataFrame:
+    """Write rows by arrival date, in place of what an interrupted run left of those days; read them back."""
+    rows = cluster_by_partition(df, ["arrival_date"])
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def daily_ingest_run(spark: SparkSession, data_dir: str, until: str | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Take in newly arrived attempts by arrival date, on top of the verdicts and attendance of the days before.
+
+    With the ``out_dir`` of an earlier run, it goes on after the last finished day. ``until`` names the last day to
+    take in (default: all). A backlog of days is taken in by one plan, with the same result as one day after another.
+
+    The run folder has, by ``arrival_date``: ``verdicts`` as of the end of that day, ``corrections`` to verdicts of
+    earlier days, ``attendance`` (new holders of slots), and ``days``, the report that is returned. ``days`` is
+    written last: a day that is in it is finished.
+    """
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "daily_ingest_run", out_dir)
+    done = read_log(spark, f"{run}/days", INGEST_DAYS)
+    last, attended = done.agg(F.max("arrival_date"), F.max_by("attended", "arrival_date")).first()
+    new = t.attempts
+    if last is not None:
+        new = new.filter(F.col("received_at") >= ts_lit(f"{last + timedelta(days=1)} 00:00:00"))
+    if until is not None:
+        new = new.filter(F.col("received_at") < ts_lit(f"{date.fromisoformat(until) + timedelta(days=1)} 00:00:00"))
+    screened = write_snapshot(
+        ingest.screen_arrivals(new, t.activities, t.memberships), new_run_dir(spark, "daily_ingest_run-screened")
+    )
+    days = screened.agg(F.min("arrival_date"), F.max("arrival_date")).first()
+    if days[0] is None:
+        return done.select(INGEST_DAYS.names)
+    held = read_log(spark, f"{run}/attendance", HOLDERS).filter(F.col("arrival_date") < F.lit(days[0]))
+    holders = _write_days(ingest.new_holders(screened, held), f"{run}/attendance")
+    holders = holders.filter(F.col("arrival_date").between(*days))
+    _write_days(ingest.final_verdicts(screened, holders), f"{run}/verdicts")
+    _write_days(ingest.corrections(holders), f"{run}/corrections")
+    _write_days(ingest.day_report(screened, holders, attended or 0), f"{run}/days")
+    return read_log(spark, f"{run}/days", INGEST_DAYS).select(INGEST_DAYS.names)
+
+
+def stored_verdicts(spark: SparkSession, run: str) -> DataFrame:
+    """The verdicts that :func:`daily_ingest_run` stored under ``run``, with all corrections: attempt_id, verdict."""
+    verdicts, corrected = (spark.read.parquet(f"{run}/{name}") for name in ("verdicts", "corrections"))
+    return verdicts.join(corrected.select("attempt_id", "new_verdict"), "attempt_id", "left").select(
+        "attempt_id", F.coalesce("new_verdict", "verdict").alias("verdict")
     )
-    return write_snapshot(changed, f"{run}/changed")
 
 
 CHECKIN_ADMISSION_RUN_SQL = (
@@ -75,3 +136,25 @@ SELECT n.attempt_id, n.checkin_id, n.user_id, o.verdict AS old_verdict, n.verdic
 FROM new_verdicts n JOIN old_verdicts o ON o.attempt_id = n.attempt_id WHERE o.verdict <> n.verdict
 """
 )
+
+# An attempt is accepted on its day unless an earlier one of the slot is there, and corrected when one comes later.
+DAILY_INGEST_RUN_SQL = (
+    "WITH"
+    + verdicts_sql()
+    + """,
+passed AS (SELECT *, CAST(received_at AS DATE) AS day FROM verdicts WHERE verdict IN ('accepted', 'duplicate')),
+held AS (
+  SELECT a.day, (SELECT min(b.day) FROM passed b WHERE b.checkin_id = a.checkin_id AND b.user_id = a.user_id
+                   AND b.occurrence = a.occurrence AND (b.ts, b.attempt_id) < (a.ts, a.attempt_id)) AS rival_day
+  FROM passed a),
+days AS (SELECT CAST(received_at AS DATE) AS arrival_date, count(*) AS arrived FROM verdicts GROUP BY ALL),
+counts AS (
+  SELECT arrival_date, arrived,
+         (SELECT count(*) FROM held WHERE day = arrival_date AND (rival_day IS NULL OR rival_day > day)) AS accepted,
+         (SELECT count(*) FROM held WHERE rival_day = arrival_date AND rival_day > day) AS corrected
+  FROM days)
+SELECT arrival_date, arrived, accepted, corrected,
+       CAST(sum(accepted - corrected) OVER (ORDER BY arrival_date) AS BIGINT) AS attended
+FROM counts
+"""
+)

@@ -94,6 +94,12 @@ ATTENDANCE = _struct(
     ("checkin_id", _L), ("user_id", _L), ("occurrence", _DATE), ("check_time", _TS), ("attempt_id", _L)
 )
 
+# The same log as daily ingestion keeps it: with the attempt that held the slot before, by arrival date.
+HOLDERS = T.StructType([*ATTENDANCE.fields, *_struct(("replaced", _L), ("arrival_date", _DATE)).fields])
+
+# The report of daily ingestion.
+INGEST_DAYS = _struct(("arrival_date", _DATE), ("arrived", _L), ("accepted", _L), ("corrected", _L), ("attended", _L))
+
 TABLES: dict[str, T.StructType] = {
     "users": USERS,
     "activity_types": ACTIVITY_TYPES,
