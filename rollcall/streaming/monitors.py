@@ -34,7 +34,9 @@ def start_period_stats(spark: SparkSession, run: str, activities: DataFrame, gra
     Reads the attendance log of the admission stream, keeps recurring
     activities (a stream-static join against a size-checked broadcast) and
     aggregates per event-time window with a watermark on the check-in time,
-    in append mode: each period is written once, ``lateness`` after its end.
+    in append mode: each period is written once, ``lateness`` after its end. A
+    batch of the log that is written again after a failure arrives here as new
+    files; its check-ins are told by their attempt and counted once.
     Check-ins that arrive later still, such as a backfill of old files, are not
     counted here; the statistics jobs over the whole log count them.
     """
@@ -45,6 +47,7 @@ def start_period_stats(spark: SparkSession, run: str, activities: DataFrame, gra
         att.join(recurring, "checkin_id", "left_semi")
         .withColumn("event_ts", event_time("check_time"))
         .withWatermark("event_ts", lateness)
+        .dropDuplicatesWithinWatermark(["attempt_id"])
         .groupBy(F.window("event_ts", length, slide, start).alias("w"), "checkin_id", "user_id")
         .agg(F.count(F.lit(1)).alias("checkin_count"), F.max("check_time").alias("last_checkin_time"))
     )

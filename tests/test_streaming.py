@@ -21,6 +21,7 @@ from rollcall.sources.tables import Tables
 from rollcall.streaming import admission as sa
 from rollcall.streaming import monitors
 from rollcall.streaming.common import read_log, run_to_end
+from tests.builders import frame, recurring, ts
 from tests.compare import assert_same
 
 
@@ -100,6 +101,22 @@ def test_period_stats_stream_counts_closed_periods_whole(spark, small_dir):
     assert emitted == {key: n for key, n in batch.items() if key[2] <= last}
 
 
+def test_a_replayed_batch_is_counted_once(spark, out_dir):
+    def attendance(attempt_id: int, at: str) -> dict:
+        return dict(checkin_id=1, user_id=1, check_time=ts(at), attempt_id=attempt_id)
+
+    activities = frame(spark, "activities", [recurring(1, 1, "2026-01-01", "2026-03-01", 80_000)])
+    batches = [[attendance(1, "2026-01-05 08:00:00")], [attendance(1, "2026-01-05 08:00:00"), attendance(2, "2026-01-06 08:00:00")],
+               [attendance(3, "2026-01-20 08:00:00")], [attendance(4, "2026-02-20 08:00:00")]]
+    for rows in batches:
+        log = spark.createDataFrame([tuple(r.values()) for r in rows], "checkin_id long, user_id long, check_time timestamp_ntz, attempt_id long")
+        # Each write adds files, as a replay does.
+        log.selectExpr("*", "date(check_time) as occurrence", "0L as batch_id").write.mode("append").partitionBy("occurrence", "batch_id").parquet(out_dir + "/attendance")
+        run_to_end(monitors.start_period_stats(spark, out_dir, activities, "day"))
+    counted = {(str(r.period_start), r.checkin_count) for r in monitors.read_period_stats(spark, out_dir, "day").collect()}
+    assert counted == {("2026-01-05", 1), ("2026-01-06", 1), ("2026-01-20", 1)}
+
+
 def test_only_a_missing_log_counts_as_empty(spark, out_dir):
     assert read_log(spark, os.path.join(out_dir, "none"), StructType.fromDDL("id long")).count() == 0
     spark.range(3).write.parquet(os.path.join(out_dir, "log"))
