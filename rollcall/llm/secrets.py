@@ -45,14 +45,15 @@ def either_case(word: str) -> str:
 
 NAMES = "|".join(either_case(w) for w in ("password", "passwd", "secret", "token", "api_?key"))
 
-# What follows the first line of a private key: all up to its last line or, if that is missing, the fields and base64 lines.
+# What follows the first line of a private key: its fields, its base64 lines and, if it is there, its last line. Nothing else
+# belongs to a key, so a text that only names the first and the last line keeps what it says in between.
 # Line breaks may be escaped and lines quoted or indented. A short piece belongs to the key only as the end of its last line.
 _GAP = rb"""(?:\\+[nrt]|[\s"'`>#*|,;&\\]|[+-](?=[\s"'A-Za-z0-9+/]))*+"""
 KEY_BODY = (
-    rb"(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
-    rb"|(?:" + _GAP + rb"(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]+)*+"
+    rb"(?:" + _GAP + rb"(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]+)*+"
     rb"(?:" + _GAP + rb"[A-Za-z0-9+/]{16,}+=*+)*+"
     rb"(?:(?<=[A-Za-z0-9+/=]{16})" + _GAP + rb"""[A-Za-z0-9+/]{1,15}+(?:=++|(?=\s*?(?:\n|\Z)|["'\\-])))?+"""
+    rb"(?:" + _GAP + rb"-----END [A-Z ]*PRIVATE KEY-----)?+"
 )
 
 # The order settles which of two findings with the same start comes first.
@@ -119,10 +120,10 @@ class Scanner:
         quiet = np.flatnonzero(label & 1)
         where = np.searchsorted(quiet, ends)
         found = []
-        for w in np.unique(where):
+        places, first = np.unique(where, return_index=True)
+        for w, kinds in zip(places.tolist(), (np.bitwise_or.reduceat(label[ends], first) >> 1).tolist()):
             start = int(quiet[w - 1])
             stop = int(quiet[w]) if w < len(quiet) else len(text)
-            kinds = int(np.bitwise_or.reduce(label[ends[where == w]])) >> 1
             for k, (whole, head) in enumerate(self._single_starts):
                 at = start if kinds >> k & 1 else stop
                 while at < stop:

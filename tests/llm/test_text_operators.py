@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -70,6 +72,18 @@ def test_secrets_are_masked(spark):
     assert masked == {0: None, 1: "", 2: "é [access] and [assign]!", 3: "clean"}
 
 
+def test_text_between_mentioned_key_lines_is_kept():
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    page = f"A key file begins with {begin} and goes on with coded lines - many of them.\n\nIt ends with {end}, as every tool expects."
+    assert [page[a:b] for a, _, b in Scanner().find(page.encode())] == [begin]
+
+
+def test_long_lists_of_digests():
+    lines = [hashlib.sha256(str(k).encode()).hexdigest() + f"  part-{k}\n" for k in range(30_000)]
+    starts = [0, *accumulate(map(len, lines))][:-1]
+    assert [(a, b - a) for a, _, b in Scanner().find("".join(lines).encode())] == [(a, 64) for a in starts]
+
+
 def test_private_keys_are_masked_whole(spark):
     # Made-up keys: random base64 between the usual first and last lines.
     rng = random.Random(11)
