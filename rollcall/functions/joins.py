@@ -13,8 +13,7 @@ BROADCAST_MAX_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger frame is returned
-    unhinted, and the planner (with adaptive execution) picks a shuffle join.
+    Each task counts its own rows, so the check moves none of them. A larger frame
+    is returned unhinted, and the planner (with adaptive execution) picks a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

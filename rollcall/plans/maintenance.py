@@ -7,6 +7,7 @@ read back from it; inputs are never rewritten.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from rollcall.operators import audit, loading, maintenance
 from rollcall.operators.audit import KEYS, key_text
 from rollcall.plans.checkins import DEFAULT_AS_OF, OPEN_AT_FRAGMENT
 from rollcall.schemas import TEXT_LIMITS
+from rollcall.sources import layout
 from rollcall.sources.sinks import new_run_dir, write_snapshot
 from rollcall.sources.tables import Tables, table_path
 
@@ -91,6 +93,22 @@ def constraint_load_run(spark: SparkSession, data_dir: str, out_dir: str | None
     return reduce(DataFrame.unionByName, report)
 
 
+def bucket_layout_run(spark: SparkSession, data_dir: str, buckets: int = layout.BUCKETS,
+                      out_dir: str | None = None) -> DataFrame:
+    """Store the tables that are joined most in buckets of their keys; per table its rows and its largest bucket.
+
+    Later jobs open ``<run folder>/<table>`` with ``rollcall.sources.layout.open_bucketed`` and join without a shuffle.
+    """
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "bucket_layout_run", out_dir)
+    sizes = []
+    for name, keys in layout.BUCKET_KEYS.items():
+        stored = layout.write_bucketed(t.read(name), f"{run}/{name}", f"{name}_{uuid.uuid4().hex}", keys, buckets)
+        by_bucket = stored.groupBy(F.pmod(F.hash(*keys), F.lit(buckets)).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+        sizes.append(by_bucket.agg(F.lit(name).alias("table_name"), F.sum("n").alias("rows"), F.max("n").alias("largest_bucket")))
+    return write_snapshot(reduce(DataFrame.unionByName, sizes), f"{run}/report")
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL.
 # ---------------------------------------------------------------------------
