@@ -220,6 +220,16 @@ def slot_holders(valid: DataFrame) -> DataFrame:
     )
 
 
+def accepted_slots(attempts: DataFrame, activities: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The attendance log of ``attempts`` without a verdict for each: (checkin_id, user_id, occurrence, check_time, attempt_id).
+
+    Equal to the accepted ones of :func:`judge_attempts`. Slots don't affect each other, so attempts outside
+    the wanted occurrences may be filtered out first.
+    """
+    members = memberships.select(F.col("list_id").alias("a_list_id"), "user_id").distinct()
+    return slot_holders(open_and_proven(attempts, activities).join(members, ["a_list_id", "user_id"], "left_semi"))
+
+
 def first_passers(attempts: DataFrame, activities: DataFrame, memberships: DataFrame,
                   order: Column | None = None, act: DataFrame | None = None) -> DataFrame:
     """Per slot, the order key of its first attempt that passes rungs 1-4.

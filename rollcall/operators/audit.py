@@ -38,10 +38,10 @@ def key_text(cols: list[str]):
 def _violations(df: DataFrame, table: str, rule: str, cols: list[str], min_rows: int = 1) -> DataFrame:
     """Group the offending rows of ``df`` by key and count them."""
     return (
-        df.groupBy(key_text(cols).alias("key_text"))
+        df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("rows"))
         .filter(F.col("rows") >= min_rows)
-        .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "key_text", "rows")
+        .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key_text(cols).alias("key_text"), "rows")
     )
 
 
@@ -80,8 +80,8 @@ def audit(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(_violations(long_rows, name, f"too_long:{col}", KEYS[name]))
     rules = t["activities"].select("checkin_id", F.explode(broken_rules()).alias("rule"))
     parts.append(
-        rules.groupBy("rule", key_text(["checkin_id"]).alias("key_text"))
+        rules.groupBy("rule", "checkin_id")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit("activities").alias("table_name"), "rule", "key_text", "rows")
+        .select(F.lit("activities").alias("table_name"), "rule", key_text(["checkin_id"]).alias("key_text"), "rows")
     )
     return reduce(DataFrame.unionByName, parts)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.joins import broadcast_if_small
-from rollcall.functions.schedule import current_occurrence
-from rollcall.operators.admission import ACCEPTED, judge_attempts
+from rollcall.functions.schedule import ONE_OFF, RECURRING, midnight
+from rollcall.operators.admission import accepted_slots
 
 RECORD_COLS = ["checkin_id", "list_id", "user_id", "is_checked", "check_time"]
 
@@ -57,23 +57,16 @@ def backfill_records(activities: DataFrame, memberships: DataFrame, records: Dat
 
 
 def accepted_as_of(attempts: DataFrame, activities: DataFrame, memberships: DataFrame, as_of: Column) -> DataFrame:
-    """Accepted attempts of the current occurrence at ``as_of``.
+    """(checkin_id, user_id, check_time) of those checked in to the current occurrence at ``as_of``.
 
-    Judges the attempts received by ``as_of``, keeps accepted ones with
-    ``ts <= as_of`` whose occurrence is the activity's current one.
-    Columns: checkin_id, user_id, check_time. At most one row per
-    (checkin_id, user_id), since a slot is accepted once.
+    Only attempts received by ``as_of`` count. The current occurrence of a recurring activity is that day, so its
+    earlier attempts are left out as they are read; a one-off has a single occurrence.
     """
-    verdicts = judge_attempts(attempts.filter(F.col("received_at") <= as_of), activities, memberships)
-    current = broadcast_if_small(
-        activities.select("checkin_id", current_occurrence(as_of).alias("current_occurrence"))
-    )
-    return (
-        verdicts.filter((F.col("verdict") == ACCEPTED) & (F.col("ts") <= as_of))
-        .join(current, "checkin_id")
-        .filter(F.col("occurrence") == F.col("current_occurrence"))
-        .select("checkin_id", "user_id", F.col("ts").alias("check_time"))
-    )
+    known = attempts.filter((F.col("received_at") <= as_of) & (F.col("ts") <= as_of))
+    recurring = activities.filter(F.col("type_id") == RECURRING)
+    today = accepted_slots(known.filter(F.col("ts") >= midnight(F.to_date(as_of))), recurring, memberships)
+    once = accepted_slots(known, activities.filter(F.col("type_id") == ONE_OFF), memberships)
+    return today.unionByName(once).select("checkin_id", "user_id", "check_time")
 
 
 def member_records(activities: DataFrame, memberships: DataFrame, checked: DataFrame) -> DataFrame:

@@ -79,11 +79,6 @@ def period_stats(verdicts: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataF
     return out
 
 
-def periods_containing(day: Column, accepted: DataFrame, grain: str) -> DataFrame:
-    """Accepted rows dated inside the period of ``grain`` that contains ``day``."""
-    return accepted.filter(period_start(F.col("day"), grain) == period_start(day, grain))
-
-
 def upsert_stats(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Replace stored rows whose key has a new row; keep all others."""
     kept = stored.select(*STATS_COLS).join(new.select(*STATS_KEY), STATS_KEY, "left_anti")

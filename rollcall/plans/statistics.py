@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.calendar import GRAINS, period_start
-from rollcall.functions.schedule import ts_lit
+from rollcall.functions.schedule import RECURRING, midnight, ts_lit
 from rollcall.operators import admission, stats
 from rollcall.plans.checkins import verdicts_sql
 from rollcall.sources.sinks import new_run_dir, write_snapshot
@@ -65,18 +65,26 @@ def stats_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.stats_drift(t.period_stats, fresh)
 
 
+def attempts_of_periods(t: Tables, as_of: str) -> DataFrame:
+    """Attempts before ``as_of`` since the start of the week or month, whichever is earlier, that contains the day before."""
+    at = ts_lit(as_of)
+    yesterday = F.date_sub(F.to_date(at), 1)
+    start = F.least(period_start(yesterday, "week"), period_start(yesterday, "month"))
+    return t.attempts.filter((F.col("ts") >= midnight(start)) & (F.col("ts") < at))
+
+
 def nightly_new_rows(t: Tables, as_of: str) -> DataFrame:
     """Statistics of the day, week and month containing the day before ``as_of``.
 
     Day rows are computed once for the span covering all three periods and
-    checkpointed; each grain rolls up from them.
+    checkpointed; each grain rolls up from them. Only attempts of that span are
+    read: a slot of a recurring activity is one day, so earlier ones can't matter.
     """
-    at = ts_lit(as_of)
-    verdicts = _verdicts(t, t.attempts.filter(F.col("ts") < at))
-    yesterday = F.date_sub(F.to_date(at), 1)
-    lo = F.least(period_start(yesterday, "week"), period_start(yesterday, "month"))
-    hi = F.greatest(F.date_add(period_start(yesterday, "week"), 6), F.last_day(yesterday))
-    accepted = stats.accepted_recurring(verdicts).filter(F.col("day").between(lo, hi))
+    yesterday = F.date_sub(F.to_date(ts_lit(as_of)), 1)
+    recurring = t.activities.filter(F.col("type_id") == RECURRING)
+    accepted = admission.accepted_slots(attempts_of_periods(t, as_of), recurring, t.memberships).select(
+        "checkin_id", "user_id", F.col("occurrence").alias("day"), F.col("check_time").alias("ts")
+    )
     daily = stats.materialized(stats.daily_counts(accepted))
     out = None
     for grain in ("day", "week", "month"):
