@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from rollcall.functions.schedule import ts_lit
 from rollcall.operators import audit, loading, maintenance
 from rollcall.operators.audit import KEYS, key_text
+from rollcall.operators.feed import row_changes
+from rollcall.operators.stats import upsert_stats
 from rollcall.plans.checkins import DEFAULT_AS_OF, OPEN_AT_FRAGMENT
+from rollcall.plans.statistics import nightly_new_rows
 from rollcall.schemas import TEXT_LIMITS
 from rollcall.sources import layout
 from rollcall.sources.sinks import new_run_dir, write_snapshot
@@ -51,6 +54,25 @@ def nightly_maintenance_run(spark: SparkSession, data_dir: str, as_of: str = DEF
     return write_snapshot(report, f"{run}/report")
 
 
+def nightly_change_feed(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_PURGE_AS_OF,
+                        out_dir: str | None = None) -> DataFrame:
+    """Statistics, then maintenance, and a feed of every stored row that the night adds, changes or removes.
+
+    Copies kept elsewhere apply ``feed/<table>``, which has the new values. The new tables are under
+    ``tables/<table>.parquet`` in the run folder.
+    """
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "nightly_change_feed", out_dir)
+    stats = write_snapshot(upsert_stats(t.period_stats, nightly_new_rows(t, as_of)), f"{run}/statistics")
+    _, *tables = maintenance.nightly_maintenance(t.activities, t.records, stats, ts_lit(as_of))
+    changes = []
+    for name, new in zip(("activities", "records", "period_stats"), tables):
+        new = write_snapshot(new, table_path(f"{run}/tables", name))
+        rows = write_snapshot(row_changes(t.read(name), new, KEYS[name]), f"{run}/feed/{name}")
+        changes.append(rows.select(F.lit(name).alias("table_name"), key_text(KEYS[name]).alias("key_text"), "change", "changed_columns"))
+    return reduce(DataFrame.unionByName, changes)
+
+
 def retention_preview(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_PURGE_AS_OF) -> DataFrame:
     """Activities past retention and how many dependent rows a purge would remove."""
     t = Tables(spark, data_dir)
