@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.hashing import pieces
@@ -169,14 +169,18 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(labelled: DataFrame, text_col: str, lang_col: str, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
-    """Fit a model on a piece of at most ``sample_texts`` texts per language, picked by hash."""
+    """Fit a model on a piece of at most ``sample_texts`` texts per language.
+
+    The texts of a language are dealt to that many buckets by hash, and each gives the text with the lowest hash. So
+    copies count once, and each task picks from its own texts before any are moved, however large a language is.
+    """
     text, order = F.col(text_col), F.xxhash64(text_col, lang_col)
     place = F.pmod(order, F.greatest(F.length(text) - SAMPLE_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
     rows = labelled.where(text.rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), order.alias("order"), F.substring(text, place, F.lit(SAMPLE_CHARACTERS)).alias("piece")
     )
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece")))
-    sample = sorted((r["lang"], r["piece"]) for r in ranked.where(F.col("rank") <= sample_texts).collect())
+    picked = rows.groupBy("lang", F.pmod("order", F.lit(sample_texts))).agg(F.min_by("piece", "order").alias("piece"))
+    sample = sorted((r["lang"], r["piece"]) for r in picked.collect())
     return LanguageModel.fit([piece for _, piece in sample], [lang for lang, _ in sample])
 
 

@@ -143,3 +143,11 @@ def test_empty_tables(spark, corpus, tmp_path):
         assert query(spark, str(tmp_path)).collect() == []
     docs, items = (queries.read(spark, str(p), n) for p, n in ((corpus, "documents"), (tmp_path, "benchmark")))
     assert search_documents(docs, "doc_id", "text", items, "item_id", "text").collect() == []
+
+
+def test_languages_of_held_out_documents(spark, sf_dir):
+    found = queries.document_language(spark, sf_dir)
+    assert found.columns == ["doc_id", "held_out", "lang_pred", "score"]
+    true = queries.read(spark, sf_dir, "documents").where(r"lang is not null and text rlike '\\p{L}{3}'").select("doc_id", "lang")
+    right = [r.lang == r.lang_pred for r in found.where("held_out").join(true, "doc_id").collect()]
+    assert len(right) > 150 and sum(right) >= 0.95 * len(right)
