@@ -308,3 +308,34 @@ def test_licenses_in_other_spellings(spark):
     texts = [changed, "Text.\nreleased under the MIT LICENCE\nMore.", mit[:-40], None, "", "..."]
     got = {r.doc_id: (r.license, r.notices) for r in find_licenses(table(spark, texts), "doc_id", "text", known_licenses(spark)).collect()}
     assert got == {0: ("MIT", []), 1: (None, ["MIT"])} | {k: (None, []) for k in range(2, 6)}
+
+
+def test_licence_files_with_their_titles(spark):
+    text = {name: t for name, t in KNOWN if len(t) > 500}
+    numbered = text["BSD-3-Clause"]
+    for number, start in enumerate(("Redistributions of source", "Redistributions in binary", "Neither the name"), 1):
+        numbered = numbered.replace(start, f"\n{number}. {start}")
+    files = {
+        "MIT": "The MIT License (MIT)\n\nCopyright (c) 2020 Some One\n\n" + text["MIT"],
+        "ISC": "ISC License\n\nCopyright 2020, Some One\n" + text["ISC"],
+        "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2020, Some One\nAll rights reserved.\n" + numbered.replace("HOLDER OR", "OWNER OR"),
+        "BSD-2-Clause": "Copyright (c) 2020, Some One\n\n" + text["BSD-2-Clause"].replace("Redistributions", " * Redistributions"),
+    }
+    found = find_licenses(table(spark, list(files.values())), "doc_id", "text", known_licenses(spark)).orderBy("doc_id").collect()
+    assert [r.license for r in found] == list(files)
+
+
+def test_long_licence_files(spark):
+    folder = "/usr/share/common-licenses"  # where Debian keeps them
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    if not all(os.path.exists(f"{folder}/{name}") for name in names):
+        pytest.skip("no licence files here")
+    texts = []
+    for name in names:
+        with open(f"{folder}/{name}", encoding="utf-8") as file:
+            texts.append(file.read())
+    # The terms without the appendix on how to apply them, with other line breaks.
+    texts.append(" ".join(texts[0][: texts[0].index("APPENDIX")].split(" ")).replace("\n", "\r\n"))
+    texts.append(texts[0].replace("perpetual", "temporary"))
+    found = find_licenses(table(spark, texts), "doc_id", "text", known_licenses(spark)).orderBy("doc_id").collect()
+    assert [r.license for r in found] == [*names.values(), "Apache-2.0", None]
