@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.bpe import Tokenizer, decode_tokens, encode_text
-from rollcall.llm.decontaminate import benchmark_blocks, covered_words, find_passages
+from rollcall.llm.decontaminate import count_words, covered_words, find_passages
 from rollcall.llm.exact_duplicates import exact_duplicates
 from rollcall.llm.language import identify_language, train_language_model
 from rollcall.llm.letters import lower_ascii
@@ -57,10 +57,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document how many of its words repeat a passage of the benchmark, and of which items."""
-    blocks = benchmark_blocks(read(spark, data_dir, "benchmark"), "item_id", "text")
-    found = read(spark, data_dir, "documents").select("doc_id", find_passages(F.col("text"), blocks).alias("f"))
-    items = F.array_sort(F.array_distinct(F.transform("f.matches", lambda m: m["item"])))
-    rows = found.select("doc_id", F.col("f.n_words").cast("long").alias("n_words"), covered_words(F.col("f.matches")).cast("long").alias("n_hit"), items.alias("items"))
+    found = find_passages(read(spark, data_dir, "documents"), "text", read(spark, data_dir, "benchmark"), "item_id", "text")
+    n_hit = covered_words(F.col("found.passages")).cast("long")
+    rows = found.select("doc.doc_id", count_words(F.col("doc.text")).alias("n_words"), n_hit.alias("n_hit"), F.array_sort("found.items").alias("items"))
     return rows.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.automaton import compile_patterns
 from rollcall.llm.bpe import SPLIT, Tokenizer, decode_tokens, encode_text
-from rollcall.llm.decontaminate import TestSuffixes, benchmark_blocks, covered_words, find_passages, match_column
+from rollcall.llm.decontaminate import TestSuffixes, count_words, covered_words, find_passages, match_column
 from rollcall.llm.language import UNDETERMINED, LanguageModel, identify_language, train_language_model
 from rollcall.llm.licenses import KNOWN, find_licenses, known_licenses
 from rollcall.llm.near_duplicates import near_duplicates
@@ -140,23 +140,37 @@ def test_benchmark_passages_equal_brute_force():
         texts, items = [text(30) for _ in range(4)] + [None], [(str(k), text(8)) for k in range(rng.randint(0, 4))]
         tests = TestSuffixes.of([k for k, _ in items], [t for _, t in items], 4)
         got = match_column(pa.array(texts, pa.string()), tests, 4).to_pylist()
-        seen = [
-            (r["n_words"], len({w for m in r["matches"] for w in range(m["start"], m["end"])}), sorted({m["item"] for m in r["matches"]}))
-            for r in got
-        ]
-        assert seen == overlap_by_hand(texts, items, 4)
+        seen = [(len({w for m in r["passages"] for w in range(m["start"], m["end"])}), sorted(r["items"])) for r in got]
+        assert seen == [(hit, names) for _, hit, names in overlap_by_hand(texts, items, 4)]
+        for text, r in zip(texts, got, strict=True):
+            for m in r["passages"]:  # each begins at the named place of the named item
+                there = WORD.findall(lower(dict(items)[m["item"]]))[m["item_start"] :][:4]
+                assert WORD.findall(lower(text))[m["start"] :][: len(there)] == there
 
 
-def test_benchmark_in_several_blocks(spark):
+@pytest.mark.parametrize("block_bytes", [40, 10000])
+def test_benchmark_in_blocks(spark, block_bytes):
     rng = random.Random(4)
-    texts = [" ".join(rng.choices("abcd", k=rng.randint(0, 40))) for _ in range(40)] + [None, ""]
+    texts = [" ".join(rng.choices("abcd", k=rng.randint(0, 40))) for _ in range(40)] + [None, "", "É-x9_Y\n漢字 😀"]
+    texts += texts[:3]
     items = [(k, " ".join(rng.choices("abcd", k=rng.randint(0, 8)))) for k in range(12)] + [(None, "a b"), (99, None)]
-    blocks = benchmark_blocks(spark.createDataFrame(items, "item_id long, text string"), "item_id", "text", 5, block_bytes=40)
-    assert len(blocks) > 1
-    f = table(spark, texts).select("doc_id", find_passages(F.col("text"), blocks, 5).alias("f"))
-    got = {r.doc_id: (r.n, r.hit, sorted(set(r["items"]))) for r in f.select("doc_id", F.col("f.n_words").alias("n"), covered_words(F.col("f.matches")).alias("hit"), F.col("f.matches.item").alias("items")).collect()}
-    expected = overlap_by_hand(texts, [(str(k), t) for k, t in items if k is not None], 5)
-    assert got == dict(enumerate(expected))
+    f = find_passages(table(spark, texts), "text", spark.createDataFrame(items, "item_id long, text string"), "item_id", "text", 5, block_bytes)
+    rows = f.select("doc.doc_id", count_words(F.col("doc.text")).alias("n"), covered_words(F.col("found.passages")).alias("hit"), "found.items").collect()
+    got = {r.doc_id: (r.n, r.hit, sorted(r["items"])) for r in rows}
+    assert got == dict(enumerate(overlap_by_hand(texts, [(str(k), t) for k, t in items if k is not None], 5)))
+
+
+def test_no_benchmark(spark):
+    none = spark.createDataFrame([], "item_id long, text string")
+    assert [r.n for r in find_passages(table(spark, ["a b", None]), "text", none, "item_id", "text").select(F.size("found.passages").alias("n")).collect()] == [0, 0]
+
+
+def test_many_items_with_one_prompt():
+    prompt = " ".join(f"p{k}" for k in range(14))
+    tests = TestSuffixes.of([str(k) for k in range(4000)], [f"{prompt} q{k}" for k in range(4000)], 10)
+    found = match_column(pa.array([f"{prompt} and ; " * 4000]), tests, 10)
+    assert found.nbytes < 1_000_000
+    assert len(found[0]["passages"]) == len(found[0]["items"]) == 4000
 
 
 @pytest.fixture(scope="module")
