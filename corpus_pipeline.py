@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.bpe import encode_text
-from rollcall.llm.decontaminate import benchmark_blocks, find_passages
+from rollcall.llm.decontaminate import find_passages
 from rollcall.llm.language import UNDETERMINED, identify_language, train_language_model
 from rollcall.llm.near_duplicates import near_duplicates
 from rollcall.llm.queries import read, tokenizer
@@ -38,9 +38,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
-    blocks = benchmark_blocks(read(spark, data_dir, "benchmark"), "item_id", "text")
-    rows = docs.select(F.struct("*").alias("doc"), find_passages(F.col("text"), blocks).alias("found"))
-    return rows.where(F.size("found.matches") == 0).select("doc.*")
+    rows = find_passages(docs, "text", read(spark, data_dir, "benchmark"), "item_id", "text")
+    return rows.where(F.size("found.passages") == 0).select("doc.*")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
