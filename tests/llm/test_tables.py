@@ -107,3 +107,13 @@ def test_pipeline_stages_take_effect(spark, small_dir):
             assert -2 not in left and len(left) > 100
         if name == "credentials":
             assert key not in left[-1]["text"] and "[access]" in left[-1]["text"]
+
+
+def test_different_texts_with_one_id_are_kept(spark, small_dir):
+    # Rows made up for the test, with names that the stage uses inside.
+    a, b, c = (" ".join(f"{letter}{k}" for k in range(30)) for letter in "abc")
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, c), (None, c), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_key", F.lit("x")).withColumn("doc", F.lit("y"))
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, small_dir)
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted([(1, a), (1, b), (None, c), (3, None)], key=str)
