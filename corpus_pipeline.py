@@ -30,10 +30,15 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id; one row if it is repeated."""
+    """One document of each group of near duplicates, that with the smallest id.
+
+    Repeated rows go. Different texts with one id stay together if one of them is
+    to stay, and rows without id stay unless they repeat each other.
+    """
     kept = near_duplicates(docs, "doc_id", "text").where("kept").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
-    return known.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("doc"))
+    known = rows.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return known.unionByName(rows.where("doc_id is null").dropDuplicates(["text_key"])).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
