@@ -13,16 +13,16 @@ Every attempt gets exactly one verdict; the first matching rung wins:
 6. ``accepted``.
 
 Plan shape (what to expect in ``explain``): the activity columns needed are
-joined with a size-checked broadcast; the roster check is a join on
-``(list_id, user_id)`` against distinct memberships; the first passer of each
-slot is found with a partially aggregated ``min`` over an order key and joined
-back, which keeps a hot slot out of a single sort. Redelivered copies of an
-attempt are identical rows and are dropped by one hash ``distinct()``.
+joined with a size-checked broadcast, and rungs 1-3 are decided on the spot, so
+that the proofs go no further. What is left of an attempt moves once, by
+``(list_id, user_id)``: for the roster check, to drop redelivered copies, and to
+find the first passer of each slot. An activity has one roster, so all attempts
+for a slot are there, and a busy activity is spread over its members.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.geo import haversine_m, within_radius
@@ -162,30 +162,24 @@ def screen_attempts(attempts: DataFrame, activities: DataFrame, memberships: Dat
                     act: DataFrame | None = None) -> DataFrame:
     """Attempts with their activity facts and the verdict of rungs 1-4.
 
-    ``verdict`` is null for attempts that pass rungs 1-4 (``passed``); those
-    compete for their slot. Copies of an attempt are not removed here.
-    Output columns: attempt_id, checkin_id, user_id, ts, received_at, way_id,
-    list_id, type_id, occurrence, passed, verdict. ``act`` is the prepared
-    activity side, when the caller already has it.
+    ``verdict`` is null for attempts that pass rungs 1-4; those compete for
+    their slot. Copies of an attempt are not removed here. Output columns:
+    attempt_id, checkin_id, user_id, ts, received_at, way_id, list_id, type_id,
+    occurrence, verdict. ``act`` is the prepared activity side, when the caller
+    already has it.
     """
+    return check_members(screen_proofs(attempts, activities, act), memberships)
+
+
+def screen_proofs(attempts: DataFrame, activities: DataFrame, act: DataFrame | None = None) -> DataFrame:
+    """:func:`screen_attempts` up to rung 3, which moves no attempt if the activities are broadcast."""
     act = act if act is not None else activity_side(activities)
-    members = (
-        memberships.select(F.col("list_id").alias("a_list_id"), "user_id")
-        .dropDuplicates()
-        .withColumn("is_member", F.lit(True))
-    )
-    att = attempts.select(*ATTEMPT_COLS)
-    joined = att.join(act, "checkin_id", "left").join(members, ["a_list_id", "user_id"], "left")
-    known = F.coalesce(F.col("a_known"), F.lit(False))
-    is_open = is_open_at(F.col("ts"), prefix="a_")
-    member = F.coalesce(F.col("is_member"), F.lit(False))
     verdict = (
-        F.when(~known, F.lit(UNKNOWN_ACTIVITY))
-        .when(~is_open, F.lit(CLOSED))
+        F.when(F.col("a_known").isNull(), F.lit(UNKNOWN_ACTIVITY))
+        .when(~is_open_at(F.col("ts"), prefix="a_"), F.lit(CLOSED))
         .when(~proof_ok(), failed_proof_verdict())
-        .when(~member, F.lit(NOT_MEMBER))
     )
-    return joined.select(
+    return attempts.select(*ATTEMPT_COLS).join(act, "checkin_id", "left").select(
         "attempt_id",
         "checkin_id",
         "user_id",
@@ -196,7 +190,16 @@ def screen_attempts(attempts: DataFrame, activities: DataFrame, memberships: Dat
         F.col("a_type_id").alias("type_id"),
         occurrence_of(F.col("ts"), prefix="a_").alias("occurrence"),
         verdict.alias("verdict"),
-    ).withColumn("passed", F.col("verdict").isNull())
+    )
+
+
+def check_members(screened: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Rung 4 for the attempts of :func:`screen_proofs` that have no verdict yet."""
+    members = memberships.select("list_id", "user_id").distinct().withColumn("_member", F.lit(True))
+    verdict = F.coalesce("verdict", F.when(F.col("_member").isNull(), F.lit(NOT_MEMBER)))
+    return screened.join(members, ["list_id", "user_id"], "left").select(
+        *[verdict.alias(c) if c == "verdict" else F.col(c) for c in screened.columns]
+    )
 
 
 def open_and_proven(attempts: DataFrame, activities: DataFrame, act: DataFrame | None = None) -> DataFrame:
@@ -230,6 +233,25 @@ def accepted_slots(attempts: DataFrame, activities: DataFrame, memberships: Data
     return slot_holders(open_and_proven(attempts, activities).join(members, ["a_list_id", "user_id"], "left_semi"))
 
 
+def decide_slots(screened: DataFrame, arrival: str = "ts") -> DataFrame:
+    """The last rung for ``screened`` attempts, without copies: the first of each slot by ``arrival, attempt_id`` is accepted.
+
+    The rows are already together by roster and user after the roster check, so
+    they are only sorted here. Those that compete come first in their slot;
+    copies of an attempt are neighbours.
+    """
+    slot = Window.partitionBy("list_id", "user_id", "checkin_id", "occurrence").orderBy(
+        F.asc_nulls_first("verdict"), arrival, "attempt_id"
+    )
+    place = F.when(F.row_number().over(slot) == 1, F.lit(ACCEPTED)).otherwise(F.lit(DUPLICATE))
+    return (
+        screened.withColumn("_before", F.lag("attempt_id").over(slot))
+        .withColumn("verdict", F.coalesce("verdict", place))
+        .filter(~F.col("_before").eqNullSafe(F.col("attempt_id")))
+        .drop("_before")
+    )
+
+
 def first_passers(attempts: DataFrame, activities: DataFrame, memberships: DataFrame,
                   order: Column | None = None, act: DataFrame | None = None) -> DataFrame:
     """Per slot, the order key of its first attempt that passes rungs 1-4.

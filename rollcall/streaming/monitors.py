@@ -45,7 +45,7 @@ def start_period_stats(spark: SparkSession, run: str, activities: DataFrame, gra
     att = spark.readStream.schema(ATTENDANCE_LOG).parquet(f"{run}/attendance")
     agg = (
         att.join(recurring, "checkin_id", "left_semi")
-        .withColumn("event_ts", event_time("check_time"))
+        .select("checkin_id", "user_id", "check_time", "attempt_id", event_time("check_time").alias("event_ts"))
         .withWatermark("event_ts", lateness)
         .dropDuplicatesWithinWatermark(["attempt_id"])
         .groupBy(F.window("event_ts", length, slide, start).alias("w"), "checkin_id", "user_id")
