@@ -130,7 +130,8 @@ def admission_writer(activities: DataFrame, memberships: DataFrame, run: str):
         accepted = written.filter(F.col("verdict") == ACCEPTED).select(
             "checkin_id", "user_id", "occurrence", F.col("ts").alias("check_time"), "attempt_id"
         )
-        write_batch(accepted, attendance_root, batch_id, ["occurrence"])
+        # Read by day, and an occurrence is the day of its attempts or close to it.
+        write_batch(accepted, attendance_root, batch_id, ["occurrence"], clustered=True)
 
     return process
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rollcall.sources.tables import Tables
 from rollcall.streaming import admission as sa
+from rollcall.streaming.common import write_batch
 
 
 def _plan(df) -> str:
@@ -26,3 +29,10 @@ def test_a_first_batch_moves_attempts_once(spark, small_dir, large):
     plan = _plan(sa.judge_batch(t.attempts, t.activities, t.memberships))
     # One is for the attempts, one for the memberships.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_rows_in_place_are_written_from_there(spark, out_dir):
+    rows = spark.range(0, 100, 1, 4).selectExpr("id", "id div 25 as part")
+    write_batch(rows.sortWithinPartitions("id"), out_dir, 0, ["part"], clustered=True)
+    files = [f for _, _, names in os.walk(out_dir) for f in names if f.endswith(".parquet")]
+    assert len({f.split("-")[1] for f in files}) == 4 and spark.read.parquet(out_dir).count() == 100
