@@ -158,19 +158,21 @@ def read_attendance(spark: SparkSession, run: str) -> DataFrame:
     return read_log(spark, f"{run}/attendance", ATTENDANCE_LOG).drop(BATCH)
 
 
+def count_heads(attendance: DataFrame, touched: DataFrame) -> DataFrame:
+    """Checked-in members of the ``touched`` occurrences. The log has one row per slot, so no user is there twice."""
+    return (
+        attendance.join(touched, ["checkin_id", "occurrence"], "left_semi")
+        .groupBy("checkin_id", "occurrence")
+        .agg(F.count(F.lit(1)).alias("checked"))
+    )
+
+
 def headcount_writer(run: str):
     out_root = f"{run}/headcount"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         touched = broadcast_if_small(batch.select("checkin_id", "occurrence").dropDuplicates())
-        counts = (
-            read_attendance(spark, run)
-            .join(touched, ["checkin_id", "occurrence"], "left_semi")
-            .groupBy("checkin_id", "occurrence")
-            .agg(F.countDistinct("user_id").alias("checked"))
-        )
-        write_batch(counts, out_root, batch_id)
+        write_batch(count_heads(read_attendance(batch.sparkSession, run), touched), out_root, batch_id)
 
     return process
 
