@@ -14,51 +14,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.ordering import order_key
-from rollcall.operators.admission import ACCEPTED, ATTEMPT_COLS, DUPLICATE, SLOT, screen_attempts
+from rollcall.operators.admission import ACCEPTED, DUPLICATE, SLOT, screen_attempts
 
 
 def screen_arrivals(attempts: DataFrame, activities: DataFrame, memberships: DataFrame) -> DataFrame:
     """Distinct attempts with their ``arrival_date`` and the verdict of every rung but the last (null if they passed)."""
-    screened = screen_attempts(attempts.select(*ATTEMPT_COLS).distinct(), activities, memberships)
-    return screened.drop("passed").withColumn("arrival_date", F.to_date("received_at"))
+    return screen_attempts(attempts, activities, memberships).distinct().withColumn("arrival_date", F.to_date("received_at"))
 
 
-def new_holders(screened: DataFrame, held: DataFrame) -> DataFrame:
-    """Who takes a slot on which day, and the attempt that held it until then (``replaced``, or null).
+def settle_slots(screened: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """``screened`` with the last rung decided, as of the end of the day on which each attempt arrived.
 
-    ``held`` is the attendance log of the days before. Several days may be given at
-    once: a slot then has a row for each day on which its holder changes.
+    ``held`` is the attendance log of the days before, if there are any. Several
+    days may be given at once. An accepted attempt also names the one that held
+    its slot until that day (``replaced``, or null).
     """
-    order = order_key("ts", "attempt_id")
-    firsts = (
-        screened.filter(F.col("verdict").isNull())
-        .groupBy(*SLOT, "arrival_date")
-        .agg(F.min(order).alias("first"), F.min("ts").alias("check_time"), F.min_by("attempt_id", order).alias("attempt_id"))
-    )
-    before = held.join(firsts.select(*SLOT).distinct(), SLOT, "left_semi").select(
-        *SLOT,
-        F.lit(None).cast("date").alias("arrival_date"),
-        order_key("check_time", "attempt_id").alias("first"),
-        "check_time",
-        "attempt_id",
-    )
-    earlier = Window.partitionBy(*SLOT).orderBy(F.asc_nulls_first("arrival_date")).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.when(F.col("verdict").isNull(), F.struct("ts", "attempt_id"))
+    rows = screened.withColumn("_held", F.lit(None).cast("struct<ts: timestamp_ntz, attempt_id: bigint>"))
+    if held is not None:
+        holder = held.groupBy(*SLOT).agg(F.min(F.struct(F.col("check_time").alias("ts"), "attempt_id")).alias("_held"))
+        rows = screened.join(holder, SLOT, "left")
+    # An activity has one roster: attempts that were brought together by roster and user stay where they are.
+    days = Window.partitionBy("list_id", "user_id", "checkin_id", "occurrence").orderBy(F.unix_date("arrival_date").cast("bigint"))
+    won = F.col("_first") == F.least("_best", "_held")
     return (
-        firsts.unionByName(before)
-        .withColumn("_best", F.min("first").over(earlier))
-        .withColumn("replaced", F.min_by("attempt_id", "first").over(earlier))
-        .filter(F.col("arrival_date").isNotNull() & (F.col("_best").isNull() | (F.col("first") < F.col("_best"))))
-        .select(*SLOT, "arrival_date", "check_time", "attempt_id", "replaced")
+        rows.withColumn("_first", first)
+        .withColumn("_best", F.min("_first").over(days.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_until", F.min("_first").over(days.rangeBetween(Window.unboundedPreceding, -1)))
+        .withColumn("replaced", F.when(won, F.least("_until", "_held")["attempt_id"]))
+        .withColumn("verdict", F.coalesce("verdict", F.when(won, F.lit(ACCEPTED)), F.lit(DUPLICATE)))
+        .select(*screened.columns, "replaced")
     )
 
 
-def final_verdicts(screened: DataFrame, holders: DataFrame) -> DataFrame:
-    """``screened`` with the last rung decided, as of the end of the day on which each attempt arrived."""
-    won = holders.select("attempt_id", F.lit(ACCEPTED).alias("_won"))
-    return screened.join(won, "attempt_id", "left").withColumn(
-        "verdict", F.coalesce("verdict", "_won", F.lit(DUPLICATE))
-    ).drop("_won")
+def new_holders(settled: DataFrame) -> DataFrame:
+    """Who takes a slot on which day, and the attempt that held it until then; a row for each day on which the holder changes."""
+    return settled.filter(F.col("verdict") == ACCEPTED).select(
+        *SLOT, "arrival_date", F.col("ts").alias("check_time"), "attempt_id", "replaced"
+    )
 
 
 def corrections(holders: DataFrame) -> DataFrame:
@@ -73,19 +66,19 @@ def corrections(holders: DataFrame) -> DataFrame:
     )
 
 
-def day_report(screened: DataFrame, holders: DataFrame, attended: int) -> DataFrame:
+def day_report(settled: DataFrame, attended: int) -> DataFrame:
     """Per arrival date: attempts, those accepted, earlier verdicts corrected, and all attended slots after the day.
 
     ``attended`` is their number before the first day.
     """
-    arrived = screened.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("arrived"))
-    changes = holders.groupBy("arrival_date").agg(
-        F.count(F.lit(1)).alias("accepted"), F.count("replaced").alias("corrected")
-    )
     # One row a day, so a single window holds them all.
     so_far = Window.partitionBy(F.lit(0)).orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        arrived.join(changes, "arrival_date", "left")
-        .na.fill(0)
+        settled.groupBy("arrival_date")
+        .agg(
+            F.count(F.lit(1)).alias("arrived"),
+            F.count_if(F.col("verdict") == ACCEPTED).alias("accepted"),
+            F.count("replaced").alias("corrected"),
+        )
         .withColumn("attended", F.sum(F.col("accepted") - F.col("corrected")).over(so_far) + F.lit(attended))
     )

@@ -57,7 +57,8 @@ def late_attempt_reprocess(spark: SparkSession, data_dir: str, cutoff: str = DEF
     received = F.col("received_at")
     late = t.attempts.filter((received > ts_lit(cutoff)) & (received <= ts_lit(as_of)))
     # All of them form one batch.
-    screened = ingest.screen_arrivals(late, t.activities, t.memberships).withColumn("arrival_date", F.to_date(ts_lit(as_of)))
+    day = F.to_date(ts_lit(as_of))
+    screened = ingest.screen_arrivals(late, t.activities, t.memberships).withColumn("arrival_date", day)
     screened = write_snapshot(screened, f"{run}/screened")
     passed = screened.filter(F.col("verdict").isNull())
     # Whoever passed is a member, so their earlier attempts need no look at the roster.
@@ -65,15 +66,15 @@ def late_attempt_reprocess(spark: SparkSession, data_dir: str, cutoff: str = DEF
         passed.select("checkin_id", "user_id").distinct(), ["checkin_id", "user_id"], "left_semi"
     )
     held = admission.slot_holders(admission.open_and_proven(earlier, t.activities))
-    holders = write_snapshot(ingest.new_holders(screened, held), f"{run}/attendance", partition_by=["occurrence"])
-    write_snapshot(ingest.final_verdicts(screened, holders).drop("arrival_date"), f"{run}/verdicts")
+    settled = write_snapshot(ingest.settle_slots(screened, held).drop("arrival_date"), f"{run}/verdicts")
+    holders = ingest.new_holders(settled.withColumn("arrival_date", day))
+    holders = write_snapshot(holders, f"{run}/attendance", partition_by=["occurrence"])
     return write_snapshot(ingest.corrections(holders).drop("arrival_date"), f"{run}/changed")
 
 
 def _write_days(df: DataFrame, path: str) -> DataFrame:
     """Write rows by arrival date, in place of what an interrupted run left of those days; read them back."""
-    rows = cluster_by_partition(df, ["arrival_date"])
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -97,18 +98,20 @@ def daily_ingest_run(spark: SparkSession, data_dir: str, until: str | None = Non
         new = new.filter(F.col("received_at") >= ts_lit(f"{last + timedelta(days=1)} 00:00:00"))
     if until is not None:
         new = new.filter(F.col("received_at") < ts_lit(f"{date.fromisoformat(until) + timedelta(days=1)} 00:00:00"))
-    screened = write_snapshot(
-        ingest.screen_arrivals(new, t.activities, t.memberships), new_run_dir(spark, "daily_ingest_run-screened")
-    )
-    days = screened.agg(F.min("arrival_date"), F.max("arrival_date")).first()
+    days = new.agg(F.to_date(F.min("received_at")), F.to_date(F.max("received_at"))).first()
     if days[0] is None:
         return done.select(INGEST_DAYS.names)
-    held = read_log(spark, f"{run}/attendance", HOLDERS).filter(F.col("arrival_date") < F.lit(days[0]))
-    holders = _write_days(ingest.new_holders(screened, held), f"{run}/attendance")
-    holders = holders.filter(F.col("arrival_date").between(*days))
-    _write_days(ingest.final_verdicts(screened, holders), f"{run}/verdicts")
+    held = None
+    if last is not None:
+        held = read_log(spark, f"{run}/attendance", HOLDERS).filter(F.col("arrival_date") < F.lit(days[0]))
+    settled = ingest.settle_slots(ingest.screen_arrivals(new, t.activities, t.memberships), held)
+    settled = _write_days(cluster_by_partition(settled, ["arrival_date"]), f"{run}/verdicts")
+    # All that follows is read from there by day, so no row has to move again.
+    settled = settled.filter(F.col("arrival_date").between(*days))
+    holders = ingest.new_holders(settled)
+    _write_days(holders, f"{run}/attendance")
     _write_days(ingest.corrections(holders), f"{run}/corrections")
-    _write_days(ingest.day_report(screened, holders, attended or 0), f"{run}/days")
+    _write_days(ingest.day_report(settled, attended or 0), f"{run}/days")
     return read_log(spark, f"{run}/days", INGEST_DAYS).select(INGEST_DAYS.names)
 
 

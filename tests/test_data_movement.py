@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from rollcall.operators import ingest
 from rollcall.sources.tables import Tables
 from rollcall.streaming import admission as sa
 from rollcall.streaming.common import write_batch
@@ -47,3 +48,9 @@ def test_live_verdict_counts_need_no_ids(spark, out_dir):
 def test_live_head_counts_need_no_ids(spark, out_dir):
     log = spark.read.schema(sa.ATTENDANCE_LOG).parquet(out_dir)
     assert "user_id" not in _plan(sa.count_heads(log, log.select("checkin_id", "occurrence")))
+
+
+def test_daily_ingestion_moves_attempts_once_to_settle_slots(spark, small_dir, large):
+    t = Tables(spark, small_dir)
+    plan = _plan(ingest.settle_slots(ingest.screen_arrivals(t.attempts, t.activities, t.memberships)))
+    assert plan.count("Exchange hashpartitioning") == 2
