@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rollcall.operators import ingest
+from rollcall.operators import admission, ingest
 from rollcall.sources.tables import Tables
 from rollcall.streaming import admission as sa
 from rollcall.streaming.common import write_batch
@@ -54,3 +54,9 @@ def test_daily_ingestion_moves_attempts_once_to_settle_slots(spark, small_dir, l
     t = Tables(spark, small_dir)
     plan = _plan(ingest.settle_slots(ingest.screen_arrivals(t.attempts, t.activities, t.memberships)))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_judging_moves_attempts_once(spark, small_dir, large):
+    t = Tables(spark, small_dir)
+    plan = _plan(admission.judge_attempts(t.attempts, t.activities, t.memberships))
+    assert plan.count("Exchange hashpartitioning") == 2
