@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from rollcall.operators import admission, ingest
+from rollcall.functions.schedule import ts_lit
+from rollcall.operators import admission, attendance_calendar, ingest
+from rollcall.plans import statistics
 from rollcall.sources.tables import Tables
 from rollcall.streaming import admission as sa
 from rollcall.streaming.common import write_batch
@@ -60,3 +62,8 @@ def test_judging_moves_attempts_once(spark, small_dir, large):
     t = Tables(spark, small_dir)
     plan = _plan(admission.judge_attempts(t.attempts, t.activities, t.memberships))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_statistics_move_no_refused_attempts(spark, small_dir, large):
+    plan = _plan(statistics.stats_daily(spark, small_dir))
+    assert admission.NOT_MEMBER in plan and admission.OUT_OF_RANGE not in plan
