stats_drift: sum all periods in one shuffle and match stored rows there

Symptom: after refused attempts were left out, stats_drift still shuffled 172 MB for 0.10 GB of input.
Evidence: daily counts were spread by day, so weeks and months were each shuffled again to be summed, and all fresh rows once more to be joined with the stored ones.
Fix: all days of a person and activity stay together, and one aggregate on the key of the stored rows sums every period, so the join needs no further shuffle of fresh rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 536 -> 401 s, shuffle 2.57 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.84 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 713 -> 545 MB; at 6 GB of input CPU 2185 -> 1581 s, shuffle 21.06 -> 13.44 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 5.06 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 713 -> 872 MB; with hot keys, at 1 GB of input CPU 472 -> 337 s, shuffle 1.91 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.83 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 663 -> 344 MB.

@@ -9,6 +9,8 @@ replace stored rows with the same key, all other stored rows stay.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,24 +39,29 @@ def daily_counts(accepted: DataFrame) -> DataFrame:
     )
 
 
-def roll_up(daily: DataFrame, grain: str) -> DataFrame:
-    """Statistics rows of one grain from daily counts."""
-    start = period_start(F.col("day"), grain)
-    if grain == "day":
-        rows = daily.withColumnRenamed("day", "period_start")
-    else:
-        rows = daily.groupBy("checkin_id", "user_id", start.alias("period_start")).agg(
+def roll_up(daily: DataFrame, *grains: str) -> DataFrame:
+    """Statistics rows of the ``grains`` from daily counts.
+
+    Several grains are summed by one aggregate on the key of the stored rows, so
+    that they can be matched with stored rows without another shuffle.
+    """
+    rows = reduce(DataFrame.unionByName, [
+        daily.select(
+            "checkin_id",
+            "user_id",
+            F.lit(g).alias("period_type"),
+            period_start(F.col("day"), g).alias("period_start"),
+            "checkin_count",
+            "last_checkin_time",
+        )
+        for g in grains
+    ])
+    if grains != ("day",):
+        rows = rows.groupBy(*STATS_KEY).agg(
             F.sum("checkin_count").alias("checkin_count"), F.max("last_checkin_time").alias("last_checkin_time")
         )
-    return rows.select(
-        "checkin_id",
-        "user_id",
-        F.lit(grain).alias("period_type"),
-        "period_start",
-        period_end(F.col("period_start"), grain).alias("period_end"),
-        F.col("checkin_count").cast("bigint").alias("checkin_count"),
-        "last_checkin_time",
-    )
+    end = F.coalesce(*[F.when(F.col("period_type") == g, period_end(F.col("period_start"), g)) for g in grains])
+    return rows.withColumn("period_end", end).select(*STATS_COLS)
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -67,16 +74,16 @@ def period_stats(verdicts: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataF
     """Statistics rows of the given grains from verdicts.
 
     With several grains the day rows (far fewer than attempts) are computed
-    once and checkpointed, and every grain rolls up from them.
+    once and checkpointed, and every grain rolls up from them. All days of a
+    person and activity are in one part of the checkpoint, so that weeks and
+    longer periods are summed before they move.
     """
-    daily = daily_counts(accepted_recurring(verdicts))
-    if len(grains) > 1:
-        daily = materialized(daily)
-    out = None
-    for g in grains:
-        part = roll_up(daily, g)
-        out = part if out is None else out.unionByName(part)
-    return out
+    accepted = accepted_recurring(verdicts)
+    if len(grains) == 1:
+        return roll_up(daily_counts(accepted), *grains)
+    # A slot is accepted once, so there is nothing to sum before this shuffle.
+    daily = daily_counts(accepted.repartition("checkin_id", "user_id"))
+    return roll_up(materialized(daily), *grains)
 
 
 def upsert_stats(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -41,6 +41,30 @@ def test_grains_reconcile(spark, sf_dir):
     assert bad.count() == 0
 
 
+def test_drift_of_repeated_and_incomplete_rows(spark):
+    days = {k: dt.date(2024, 1, k) for k in (1, 2, 7, 8, 14, 31)}
+    came = {k: dt.datetime(2024, 1, k, 9) for k in (1, 2, 8)}
+
+    def row(user, kind, start, end, count, last):
+        return dict(checkin_id=1, user_id=user, period_type=kind, period_start=days.get(start), period_end=days[end], checkin_count=count,
+                    last_checkin_time=came.get(last))
+
+    right, stale = row(5, "day", 1, 1, 1, 1), row(5, "week", 1, 7, 1, 1)
+    data = write_tables(spark, {
+        "activities": [recurring(1, 10, "2024-01-01", "2024-03-31", 86399, way_id=1, code="C")] * 2,
+        "attempts": [attempt(k, 1, 5, f"2024-01-0{k} 09:00:00", 1, code="C") for k in came],
+        "memberships": [dict(list_id=10, user_id=5)],
+        "period_stats": [right, right, stale, stale, row(5, "day", 2, 2, 1, None), row(None, "day", 8, 8, 1, 8), row(5, "day", None, 8, 0, 8),
+                         row(5, "year", 1, 31, 9, 1)],
+    })
+    found = [tuple(r)[1:] for r in statistics.stats_drift(spark, data).collect()]
+    assert sorted(found, key=str) == sorted([
+        (5, "week", days[1], "stale", 1, 2), (5, "week", days[1], "stale", 1, 2), (5, "day", days[2], "stale", 1, 1),
+        (None, "day", days[8], "extra", 1, None), (5, "day", None, "extra", 0, None),
+        (5, "day", days[8], "missing", None, 1), (5, "week", days[8], "missing", None, 1), (5, "month", days[1], "missing", None, 3),
+    ], key=str)
+
+
 def test_nightly_upsert_is_idempotent(spark, sf_dir, out_dir):
     import os
     import shutil
