@@ -21,7 +21,7 @@ from rollcall.plans.streams import (
 from rollcall.sources.tables import Tables
 from rollcall.streaming import admission as sa
 from rollcall.streaming import monitors
-from rollcall.streaming.common import read_log, run_to_end
+from rollcall.streaming.common import latest_per_key, read_log, run_to_end
 from tests.builders import frame, recurring, ts
 from tests.compare import assert_same
 
@@ -108,6 +108,15 @@ def test_live_verdict_counts_read_a_batch_once(spark, out_dir):
     assert {(r.window_start, r.way_id, r.attempts) for r in later} == counted and seen.value == 3
 
 
+def test_the_latest_rows_of_a_key_take_one_pass_over_the_log(spark, out_dir):
+    rows = [(1, 1, "old", 0), (1, 1, "new", 2), (1, 1, "also new", 2), (1, 2, "only", 1), (1, None, "no key", 3), (2, 1, "new", 10), (2, 1, "old", 9)]
+    spark.createDataFrame(rows, "a long, b long, value string, batch_id long").write.partitionBy("batch_id").parquet(f"{out_dir}/log")
+    log = read_log(spark, f"{out_dir}/log", StructType.fromDDL("a long, b long, value string, batch_id long"))
+    latest = latest_per_key(log, ["a", "b"])
+    assert sorted(map(tuple, latest.collect())) == [(1, 1, "also new"), (1, 1, "new"), (1, 2, "only"), (2, 1, "new")]
+    assert latest._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
 def test_late_arrivals_in_any_order(spark, small_dir):
     _, files = _landing(small_dir, parts=3)
     landing = tempfile.mkdtemp(prefix="rollcall-landing-")
